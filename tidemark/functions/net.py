@@ -13,7 +13,8 @@ def fields(line: Column) -> Column:
     line's trailing commas are removed before splitting. A line without commas is
     one field, so the empty line gives ``['']``.
     """
-    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
+    trimmed = F.when(line.endswith(","), F.regexp_replace(line, r",+\z", "")).otherwise(line)
+    return F.split(trimmed, ",", -1)
 
 
 def field(parts: Column, i: int) -> Column:

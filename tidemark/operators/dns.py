@@ -38,15 +38,16 @@ def keep_watched(parsed: DataFrame, watchlist: DataFrame) -> DataFrame:
     Near misses (' 198.51.100.23', '198.51.100.230') are dropped: the comparison is
     on the unchanged field.
     """
-    targets = watchlist.select("target_ip", "is_hot").distinct()
+    targets = watchlist.select("target_ip", "is_hot")
     rows = fits_driver(targets, MAX_INLINE_WATCHLIST)
     if rows is not None:
-        watched = [r["target_ip"] for r in rows]
-        hot = [r["target_ip"] for r in rows if r["is_hot"]]
+        watched = sorted({r["target_ip"] for r in rows if r["target_ip"] is not None})
+        hot = sorted({r["target_ip"] for r in rows if r["is_hot"] and r["target_ip"] is not None})
         return parsed.where(F.col("target_ip").isin(watched)).withColumn(
             "is_hot", F.col("target_ip").isin(hot)
         )
-    return parsed.join(targets, "target_ip").withColumn("is_hot", F.coalesce("is_hot", F.lit(False)))
+    flags = targets.groupBy("target_ip").agg(F.max(F.coalesce("is_hot", F.lit(False))).alias("is_hot"))
+    return parsed.join(flags, "target_ip")
 
 
 def with_prefix(watched: DataFrame) -> DataFrame:

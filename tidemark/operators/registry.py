@@ -51,8 +51,10 @@ class Registry:
 
         Copies of a row are ignored; two different rows for the same position are refused.
         """
+        # Copies of a row are dropped here rather than with a distributed distinct:
+        # the table is small and bounded, so one scan job is all it needs.
         rows = bounded_rows(
-            df.select("event_name", "field_pos", "field_name", "field_type").distinct(),
+            df.select("event_name", "field_pos", "field_name", "field_type"),
             MAX_REGISTRY_FIELDS,
             "schema registry",
         )

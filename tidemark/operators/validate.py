@@ -66,15 +66,15 @@ def with_object(lines: DataFrame, line_col: str = "line", key_field: str = DEFAU
     unless the discriminator holds a non-empty string. Each step is its own projection
     so that the parse is computed once per line and referenced, not repeated.
     """
+    cols = [F.col(c) for c in lines.columns]
     line = F.col(line_col)
-    df = lines.withColumn(_TAG, F.xxhash64(line))
-    df = df.withColumn(_PROBE, jk.object_probe(line, F.col(_TAG)))
-    df = df.withColumn(OBJ, jk.object_from_probe(F.col(_PROBE), F.col(_TAG))).drop(_PROBE, _TAG)
-    df = df.withColumn(_EVENT_VALUE, F.try_element_at(F.col(OBJ), F.lit(key_field)))
-    df = df.withColumn(_EVENT_KIND, jk.kind(F.col(_EVENT_VALUE)))
-    event = F.when(F.col(_EVENT_KIND) == "STRING", F.try_variant_get(F.col(_EVENT_VALUE), "$", "string"))
-    df = df.withColumn(EVENT, F.when(event != "", event)).drop(_EVENT_VALUE, _EVENT_KIND)
-    return df
+    df = lines.select(*cols, F.xxhash64(line).alias(_TAG))
+    df = df.select(*cols, _TAG, jk.object_probe(line, F.col(_TAG)).alias(_PROBE))
+    df = df.select(*cols, jk.object_from_probe(F.col(_PROBE), F.col(_TAG)).alias(OBJ))
+    df = df.select(*cols, OBJ, F.try_element_at(F.col(OBJ), F.lit(key_field)).alias(_EVENT_VALUE))
+    value = F.col(_EVENT_VALUE)
+    event = F.when(jk.kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return df.select(*cols, OBJ, F.when(event != "", event).alias(EVENT))
 
 
 def _field_error(obj: Column, acc: Column, field: Column) -> Column:
@@ -95,16 +95,25 @@ def _field_error(obj: Column, acc: Column, field: Column) -> Column:
     )
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def registry_spec(registry: Registry) -> Column:
-    """Literal map: event name -> array of (name, type) in schema order."""
+    """Literal map: event name -> array of (name, type) in schema order.
+
+    Written as one SQL expression so that building it is a single call into the
+    JVM, however many events and fields the registry holds.
+    """
     entries = []
     for name in registry.names:
-        fields = [
-            F.struct(F.lit(f.name).alias("name"), F.lit(f.type).alias("type"))
+        fields = ", ".join(
+            f"named_struct('name', {sql_string(f.name)}, 'type', {sql_string(f.type)})"
             for f in registry.fields(name)
-        ]
-        entries += [F.lit(name), F.array(*fields)]
-    return F.create_map(*entries)
+        )
+        entries.append(f"{sql_string(name)}, array({fields})")
+    return F.expr(f"map({', '.join(entries)})")
 
 
 def verdict_expr(registry: Registry, line: Column, obj: Column, event: Column,

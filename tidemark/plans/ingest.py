@@ -23,11 +23,12 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,13 +100,21 @@ def delivery(all_lines: DataFrame, date: str, attempt: int | None = None) -> tup
 
 
 def stage_delivery(lines: DataFrame, registry: Registry, wh: Warehouse, date: str) -> dict[str, int]:
-    """Classify and stage one delivery; return the staged line count per verdict."""
+    """Classify and stage one delivery; return the staged line count per verdict.
+
+    The counts are observed while the staging write runs, so the delivery is read
+    and parsed once.
+    """
     check_date(date)
     classified = V.classify(tables.spread(lines, "line_id"), registry)
-    staging.stage_date(classified, wh.staging, date)
-    staged = staging.read_staged(lines.sparkSession, wh.staging).where(F.col("part_dt") == date)
-    rows = bounded_rows(staged.groupBy("verdict").count(), 10_000, "verdict counts")
-    return {r["verdict"]: int(r["count"]) for r in rows}
+    verdicts = list(registry.names) + list(V.ERROR_CODES)
+    observation = Observation(f"verdicts-{uuid.uuid4().hex}")
+    observed = classified.observe(
+        observation, *[F.count_if(F.col("verdict") == v).alias(v) for v in verdicts]
+    )
+    staging.stage_date(observed, wh.staging, date)
+    counts = observation.get
+    return {v: int(n) for v, n in counts.items() if n}
 
 
 def load_event(spark: SparkSession, registry: Registry, wh: Warehouse, event: str, date: str,

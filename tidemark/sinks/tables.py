@@ -34,7 +34,7 @@ class EventTables:
         return f"`{self.database}`.`{self.prefix}{event}`"
 
     def exists(self, event: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.prefix}{event}", self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{self.prefix}{event}")
 
     def ensure(self, event: str) -> str:
         """Create the event's table if absent, as Parquet partitioned by string part_dt.
