@@ -83,10 +83,17 @@ def key_ranks(keys: DataFrame, key: str) -> DataFrame:
     return dense_index(keys.select(key).distinct(), [key], "rank")
 
 
+# One partition per key is a layout for a modest number of keys (watched targets,
+# tenants); beyond this many keys it is refused rather than planned.
+MAX_KEY_PARTITIONS = 100_000
+
+
 def per_key(df: DataFrame, key: str) -> DataFrame:
     """Give each distinct key its own partition, numbered by the key's rank in key order."""
     ranks = key_ranks(df, key)
     n = ranks.count()
+    if n > MAX_KEY_PARTITIONS:
+        raise ValueError(f"{n} distinct keys: one partition per key needs at most {MAX_KEY_PARTITIONS}")
     return by_column(df.join(ranks, key), max(n, 1), "rank").drop("rank")
 
 

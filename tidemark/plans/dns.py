@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import aggregate as agg
 from tidemark.operators import dns, placement, sketches, skew, topk
-from tidemark.session import fresh_dir
+from tidemark.session import checkpoint, fresh_dir
 from tidemark.sources import tables
 
 
@@ -92,28 +92,24 @@ def dns_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reasons.groupBy("log_date", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each target's line count and share of all lines with at least 4 fields."""
-    counts = _keyed(spark, data_dir).groupBy("target_ip").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(_whole())
-    return counts.select("target_ip", "n", (F.col("n") / total).alias("share"))
-
+def _shares(keyed: DataFrame) -> DataFrame:
+    """(target_ip, n, share). The grand total is a one-row aggregate of the per-key
+    counts, broadcast to every key; no task ever holds all keys."""
+    counts = keyed.groupBy("target_ip").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "target_ip", "n", (F.col("n") / F.col("_total")).alias("share")
+    )
 
-def _whole():
-    from pyspark.sql.window import Window
 
-    return Window.partitionBy()
+def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's line count and share of all lines with at least 4 fields."""
+    return _shares(_keyed(spark, data_dir))
 
 
 def detect_hot_keys(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
     """Targets holding at least ``threshold`` of all lines with at least 4 fields."""
-    keyed = _keyed(spark, data_dir)
-    counts = keyed.groupBy("target_ip").agg(F.count(F.lit(1)).alias("n"))
-    total = keyed.agg(F.count(F.lit(1)).alias("total"))
-    shares = counts.crossJoin(F.broadcast(total)).select(
-        "target_ip", "n", (F.col("n") / F.col("total")).alias("share")
-    )
-    return shares.where(F.col("share") >= threshold)
+    return _shares(_keyed(spark, data_dir)).where(F.col("share") >= threshold)
 
 
 def top_prefixes_per_target(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -221,8 +217,10 @@ def repartition_sticky(spark: SparkSession, data_dir: str, n: int | None = None,
 def sticky_placement_over_days(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run sticky placement once per log date in date order; return the final map."""
     store = _store(spark, data_dir, store_dir)
-    keyed = _keyed(spark, data_dir).select("log_date", "target_ip")
-    dates = [r["log_date"] for r in keyed.select("log_date").distinct().orderBy("log_date").collect()]
+    # The distinct (date, key) pairs are computed and checkpointed once; each daily
+    # run then reads its date's keys from that, not from the raw lines.
+    daily_keys = checkpoint(_keyed(spark, data_dir).select("log_date", "target_ip").distinct())
+    dates = [r["log_date"] for r in daily_keys.select("log_date").distinct().orderBy("log_date").collect()]
     for day in dates:
-        store.assign(keyed.where(F.col("log_date") == day), "target_ip")
+        store.assign(daily_keys.where(F.col("log_date") == day), "target_ip")
     return store.read().select("key", "seq", "bucket")
