@@ -20,16 +20,15 @@ def parse_lines(dns: DataFrame, keep: tuple[str, ...] = ("req_id", "log_date"))
     fields with trailing empty ones dropped.
     """
     parts = net.fields(F.col("line"))
-    return (
-        dns.select(*keep, "line", parts.alias("_parts"))
-        .select(
-            *keep,
-            "line",
-            net.field(F.col("_parts"), 0).alias("client_ip"),
-            F.when(net.has_fields(F.col("_parts"), 4), net.field(F.col("_parts"), 3)).alias("target_ip"),
-            F.size("_parts").alias("n_fields"),
-        )
+    split = dns.select(*keep, "line", parts.alias("_parts"))
+    fields = F.struct(
+        net.field(F.col("_parts"), 0).alias("client_ip"),
+        F.when(net.has_fields(F.col("_parts"), 4), net.field(F.col("_parts"), 3)).alias("target_ip"),
+        F.size("_parts").alias("n_fields"),
     )
+    # The fields come out of a one-row generator, so a filter on them (the watch
+    # list, say) is evaluated on the split line instead of splitting it again.
+    return split.select(*keep, "line", F.inline(F.array(fields)))
 
 
 def keep_watched(parsed: DataFrame, watchlist: DataFrame) -> DataFrame:
