@@ -20,8 +20,12 @@ def registry(spark: SparkSession, data_dir: str) -> Registry:
     return Registry.from_table(tables.schema_registry(spark, data_dir))
 
 
+# The columns the validation jobs use; file name and line number stay behind.
+LINE_COLUMNS = ("line_id", "log_date", "attempt", "line")
+
+
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.spread(tables.game_log_lines(spark, data_dir), "line_id")
+    return tables.spread(tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS), "line_id")
 
 
 def latest_deliveries(all_lines: DataFrame) -> DataFrame:
@@ -36,11 +40,11 @@ def latest_deliveries(all_lines: DataFrame) -> DataFrame:
 
 def classified(spark: SparkSession, data_dir: str, latest_only: bool = False,
                distinguish_blank: bool = False, keep_object: bool = False) -> DataFrame:
-    src = lines(spark, data_dir)
+    src = tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS)
     if latest_only:
         src = latest_deliveries(src)
-    return V.classify(src, registry(spark, data_dir), distinguish_blank=distinguish_blank,
-                      keep_object=keep_object)
+    return V.classify(tables.spread(src, "line_id"), registry(spark, data_dir),
+                      distinguish_blank=distinguish_blank, keep_object=keep_object)
 
 
 def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:

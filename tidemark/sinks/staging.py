@@ -4,6 +4,10 @@ Layout: ``<root>/part_dt=<date>/verdict=<verdict>/part-*.parquet`` holding
 ``(line_id, line)``. The verdict lives only in the folder name. Error verdicts form
 the quarantine: they are kept for inspection and never loaded. Staging a date
 replaces everything previously staged for that date and nothing else.
+
+Writes are rebalanced on the folder columns: the adaptive planner then writes about
+one file per folder, while still splitting a folder whose rows are too many for one
+task (a date where most lines fail, say).
 """
 
 from __future__ import annotations
@@ -33,6 +37,7 @@ def stage_date(classified: DataFrame, root: str, date: str) -> str:
     path = f"{root.rstrip('/')}/part_dt={date}"
     (
         classified.select("line_id", "line", "verdict")
+        .hint("rebalance", "verdict")
         .write.mode("overwrite")
         .partitionBy("verdict")
         .parquet(path)
@@ -44,6 +49,7 @@ def stage_all(classified: DataFrame, root: str, date_col: str = "log_date") -> N
     """Write several dates at once into a new staging root (no earlier output to replace)."""
     (
         classified.select("line_id", "line", F.col(date_col).alias("part_dt"), "verdict")
+        .hint("rebalance", "part_dt", "verdict")
         .write.mode("errorifexists")
         .partitionBy("part_dt", "verdict")
         .parquet(root)
