@@ -99,14 +99,18 @@ def delivery(all_lines: DataFrame, date: str, attempt: int | None = None) -> tup
     return of_date.where(F.col("attempt") == attempt), attempt
 
 
-def stage_delivery(lines: DataFrame, registry: Registry, wh: Warehouse, date: str) -> dict[str, int]:
+def stage_delivery(lines: DataFrame, registry: Registry, wh: Warehouse, date: str,
+                   source: DataFrame | None = None) -> dict[str, int]:
     """Classify and stage one delivery; return the staged line count per verdict.
 
+    ``source`` is the table scan the delivery was filtered from (used to judge
+    whether the input needs spreading over more tasks).
+
     The counts are observed while the staging write runs, so the delivery is read
     and parsed once.
     """
     check_date(date)
-    classified = V.classify(tables.spread(lines, "line_id"), registry)
+    classified = V.classify(tables.spread(lines, "line_id", source=source), registry)
     verdicts = list(registry.names) + list(V.ERROR_CODES)
     observation = Observation(f"verdicts-{uuid.uuid4().hex}")
     observed = classified.observe(

@@ -40,10 +40,9 @@ def latest_deliveries(all_lines: DataFrame) -> DataFrame:
 
 def classified(spark: SparkSession, data_dir: str, latest_only: bool = False,
                distinguish_blank: bool = False, keep_object: bool = False) -> DataFrame:
-    src = tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS)
-    if latest_only:
-        src = latest_deliveries(src)
-    return V.classify(tables.spread(src, "line_id"), registry(spark, data_dir),
+    raw = tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS)
+    src = latest_deliveries(raw) if latest_only else raw
+    return V.classify(tables.spread(src, "line_id", source=raw), registry(spark, data_dir),
                       distinguish_blank=distinguish_blank, keep_object=keep_object)
 
 

@@ -40,14 +40,18 @@ def chat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "chat_lines")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """Spread a small input over every core before CPU-heavy per-row work.
 
     Large inputs already arrive in many splits and are returned unchanged; an input
     read as fewer splits than the cluster has cores (one Parquet row group, say) is
     hash-partitioned on a row id so that parsing runs on all cores.
+
+    The split count is taken from ``source`` (the plain table scan ``df`` derives
+    from) when given: counting the partitions of a plan with exchanges would run
+    those exchanges.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (source if source is not None else df).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
