@@ -138,11 +138,12 @@ def load_event(spark: SparkSession, registry: Registry, wh: Warehouse, event: st
 
 
 def load_fan_out(spark: SparkSession, registry: Registry, wh: Warehouse, date: str,
-                 max_parallel: int = 6) -> dict[str, BaseException]:
+                 max_parallel: int = 6, timings: dict[str, float] | None = None) -> dict[str, BaseException]:
     """Load every registered event's staged lines of ``date``; return the failures.
 
     Table creation is serialized (catalog changes), the loads then run as
-    concurrent jobs. Each outcome and load time is logged.
+    concurrent jobs. Each outcome and load time is logged, and load times are
+    added to ``timings`` when given.
     """
     target = wh.tables(spark, registry)
     failures: dict[str, BaseException] = {}
@@ -166,6 +167,8 @@ def load_fan_out(spark: SparkSession, registry: Registry, wh: Warehouse, date: s
                 log.error("load of %s for %s failed: %s", event, date, outcome)
             else:
                 log.info("loaded %s for %s in %.1f s", event, date, outcome)
+                if timings is not None:
+                    timings[event] = outcome
     return failures
 
 

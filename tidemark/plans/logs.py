@@ -187,3 +187,20 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
         F.count(F.lit(1)).alias("n_rows"),
         sketches.approx_distinct("user_id").alias("n_users_est"),
     )
+
+
+def reject_rate_by_collector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and collector (the folder a log file came from), of each date's latest
+    delivery: lines, rejected lines and their share, to spot a collector that starts
+    emitting bad lines."""
+    raw = tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS, "file_name")
+    src = latest_deliveries(raw)
+    reg = registry(spark, data_dir)
+    rows = V.classify(tables.spread(src, "line_id", source=raw), reg).select(
+        "log_date", F.element_at(F.split("file_name", "/"), 2).alias("collector"),
+        (~F.col("verdict").isin(reg.names)).alias("_rejected"),
+    )
+    return rows.groupBy("log_date", "collector").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if("_rejected").alias("n_rejected"),
+    ).withColumn("reject_rate", F.col("n_rejected") / F.col("n_lines"))
