@@ -233,9 +233,37 @@ def finished(spark: SparkSession, wh: Warehouse) -> set[tuple[str, int]]:
 
 
 def record_finished(spark: SparkSession, wh: Warehouse, date: str, attempt: int) -> None:
-    spark.createDataFrame([(date, attempt)], "log_date string, attempt int").withColumn(
-        "finished_at", F.current_timestamp()
-    ).coalesce(1).write.mode("append").parquet(wh.ledger)
+    """Append one row to the ledger; a delivery counts as finished once it is there."""
+    spark.range(1).select(
+        F.lit(date).alias("log_date"), F.lit(attempt).cast("int").alias("attempt"),
+        F.current_timestamp().alias("finished_at"),
+    ).write.mode("append").parquet(wh.ledger)
+
+
+LANDED_SCHEMA = "line_id bigint, line string, log_date string, attempt int"
+
+
+def land_deliveries(spark: SparkSession, all_lines: DataFrame, wh: Warehouse) -> DataFrame:
+    """Write the raw lines once into ``landing/log_date=D/attempt=A`` and read them back.
+
+    A backfill then reads each delivery's own folder (partition pruning) instead of
+    filtering the whole input once per delivery. A landing left complete by an
+    earlier, stopped run is reused; an incomplete one is rewritten.
+    """
+    from pyspark.errors import AnalysisException
+
+    path = f"{wh.root}/landing"
+    try:
+        spark.read.text(f"{path}/_SUCCESS").schema
+    except AnalysisException:
+        (
+            all_lines.select("line_id", "line", "log_date", "attempt")
+            .hint("rebalance", "log_date", "attempt")
+            .write.mode("overwrite")
+            .partitionBy("log_date", "attempt")
+            .parquet(path)
+        )
+    return spark.read.schema(LANDED_SCHEMA).parquet(path)
 
 
 def backfill(spark: SparkSession, all_lines: DataFrame, registry: Registry, wh: Warehouse,
@@ -246,10 +274,12 @@ def backfill(spark: SparkSession, all_lines: DataFrame, registry: Registry, wh:
     each delivery, before it is recorded as finished (for progress reporting).
     """
     done = finished(spark, wh)
-    for date, attempt in deliveries(all_lines):
-        if (date, attempt) in done:
-            continue
-        lines, _ = delivery(all_lines, date, attempt)
+    todo = [d for d in deliveries(all_lines) if d not in done]
+    if not todo:
+        return
+    landed = land_deliveries(spark, all_lines, wh)
+    for date, attempt in todo:
+        lines = landed.where((F.col("log_date") == check_date(date)) & (F.col("attempt") == attempt))
         counts = stage_delivery(lines, registry, wh, date)
         if on_step:
             on_step("staged", date, attempt)
