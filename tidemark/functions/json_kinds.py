@@ -42,24 +42,6 @@ def is_missing(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def fits(value: Column, value_kind: Column, field_type: str) -> Column:
-    """True when a present, non-null JSON value has the kind a column type needs.
-
-    string needs a string; int an integer token within 32 bits; long an integer
-    token within 64 bits; decimal a number with a fraction part and no exponent, or
-    an integer beyond 64 bits.
-    """
-    if field_type == "string":
-        return value_kind == "STRING"
-    if field_type == "long":
-        return value_kind == "BIGINT"
-    if field_type == "int":
-        return (value_kind == "BIGINT") & value.try_cast("int").isNotNull()
-    if field_type.startswith("decimal"):
-        return value_kind.startswith("DECIMAL")
-    raise ValueError(f"unsupported field type {field_type!r}")
-
-
 def typed_value(value: Column, sql_type: str) -> Column:
     """Convert a validated variant value to its column type.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidemark.functions import net
-from tidemark.session import bounded_rows, checkpoint
+from tidemark.session import checkpoint
 
 PID = "partition_id"
 
@@ -121,25 +121,31 @@ class BucketStore:
                        F.col("n_buckets").cast("int")).write.mode("append").parquet(self.path)
         return self
 
-    def n_buckets(self, requested: int | None = None) -> int:
-        rows = bounded_rows(self.read().select("n_buckets").distinct(), 1, "bucket store n_buckets")
-        if not rows:
+    def _state(self, requested: int | None) -> tuple[int, int]:
+        """(bucket count, largest stored seq or -1), read in one aggregation."""
+        row = self.read().agg(
+            F.min("n_buckets").alias("lo"), F.max("n_buckets").alias("hi"), F.max("seq").alias("top")
+        ).collect()[0]
+        if row["lo"] is None:
             if requested is None:
                 raise ValueError("empty bucket store needs an explicit bucket count")
-            return requested
-        stored = int(rows[0]["n_buckets"])
+            return requested, -1
+        if row["lo"] != row["hi"]:
+            raise ValueError("bucket store holds more than one bucket count")
+        stored = int(row["lo"])
         if requested is not None and requested != stored:
             raise ValueError(f"bucket store was built for {stored} buckets, not {requested}")
-        return stored
+        return stored, int(row["top"])
+
+    def n_buckets(self, requested: int | None = None) -> int:
+        return self._state(requested)[0]
 
     def assign(self, keys: DataFrame, key: str = "key", n: int | None = None) -> DataFrame:
         """Append unseen keys to the store and return (key, bucket) for all given keys."""
-        n = self.n_buckets(n)
+        n, start = self._state(n)
         stored = self.read()
         distinct = keys.select(F.col(key).alias("key")).where(F.col("key").isNotNull()).distinct()
         new = distinct.join(stored.select("key"), "key", "left_anti")
-        top = stored.agg(F.max("seq").alias("m")).collect()[0]["m"]
-        start = -1 if top is None else int(top)
         numbered = dense_index(new, ["key"], "_i")
         added = numbered.select(
             "key",

@@ -77,22 +77,24 @@ def with_object(lines: DataFrame, line_col: str = "line", key_field: str = DEFAU
     return df.select(*cols, OBJ, F.when(event != "", event).alias(EVENT))
 
 
-def _field_error(obj: Column, acc: Column, field: Column) -> Column:
-    """One step of the field scan: this field's error if it fails, else the error so far."""
-    value = F.try_element_at(obj, field["name"])
-    value_kind = jk.kind(value)
-    ftype = field["type"]
-    wrong = (
-        F.when(ftype == "string", ~jk.fits(value, value_kind, "string"))
-        .when(ftype == "long", ~jk.fits(value, value_kind, "long"))
-        .when(ftype == "int", ~jk.fits(value, value_kind, "int"))
-        .otherwise(~jk.fits(value, value_kind, "decimal"))
-    )
-    return (
-        F.when(jk.is_missing(value), F.lit(JSON_FIELD_NAME_ERR))
-        .when(wrong, F.lit(JSON_FIELD_TYP_ERR))
-        .otherwise(acc)
-    )
+# One step of the field scan over the event's (name, type) list: this field's error if
+# it fails, else the error so far. Kinds are read with schema_of_variant: strings are
+# STRING, integer tokens BIGINT (DECIMAL(p,0) beyond 64 bits), fractions DECIMAL(p,s),
+# exponents DOUBLE, JSON null VOID.
+_FIELD_STEP = """
+(acc, f) -> CASE
+  WHEN try_element_at({obj}, f.name) IS NULL OR is_variant_null(try_element_at({obj}, f.name))
+    THEN '{name_err}'
+  WHEN CASE f.type
+         WHEN 'string' THEN schema_of_variant(try_element_at({obj}, f.name)) != 'STRING'
+         WHEN 'long' THEN schema_of_variant(try_element_at({obj}, f.name)) != 'BIGINT'
+         WHEN 'int' THEN schema_of_variant(try_element_at({obj}, f.name)) != 'BIGINT'
+                         OR try_cast(try_element_at({obj}, f.name) AS INT) IS NULL
+         ELSE NOT startswith(schema_of_variant(try_element_at({obj}, f.name)), 'DECIMAL')
+       END
+    THEN '{type_err}'
+  ELSE acc
+END"""
 
 
 def sql_string(value: str) -> str:
@@ -100,12 +102,8 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def registry_spec(registry: Registry) -> Column:
-    """Literal map: event name -> array of (name, type) in schema order.
-
-    Written as one SQL expression so that building it is a single call into the
-    JVM, however many events and fields the registry holds.
-    """
+def registry_spec_sql(registry: Registry) -> str:
+    """SQL literal map: event name -> array of (name, type) in schema order."""
     entries = []
     for name in registry.names:
         fields = ", ".join(
@@ -113,31 +111,36 @@ def registry_spec(registry: Registry) -> Column:
             for f in registry.fields(name)
         )
         entries.append(f"{sql_string(name)}, array({fields})")
-    return F.expr(f"map({', '.join(entries)})")
+    return f"map({', '.join(entries)})"
+
+
+def registry_spec(registry: Registry) -> Column:
+    """Literal map column: event name -> array of (name, type) in schema order."""
+    return F.expr(registry_spec_sql(registry))
 
 
-def verdict_expr(registry: Registry, line: Column, obj: Column, event: Column,
-                 distinguish_blank: bool = False) -> Column:
-    """The verdict column, given the parsed object and discriminator columns.
+def verdict_sql(registry: Registry, line: str, obj: str, event: str,
+                distinguish_blank: bool = False) -> str:
+    """The verdict as one SQL expression over the line, parsed-object and event columns.
 
-    The field scan folds over the event's field list, keeping the last failure, so
-    the code stays the same size whatever the number of events and fields.
+    The field scan folds over the event's field list (``aggregate``), keeping the last
+    failure, so the expression stays the same size whatever the registry holds; being
+    one SQL text, it is also built with a single call into the JVM.
     """
     check_registry(registry)
-    names = registry.names
-    spec = F.try_element_at(registry_spec(registry), event)
-    last_failure = F.aggregate(spec, F.lit(None).cast("string"),
-                               lambda acc, field: _field_error(obj, acc, field))
-    syntax = F.lit(JSON_SYNTAX_ERR)
+    names = ", ".join(sql_string(n) for n in registry.names)
+    spec = f"try_element_at({registry_spec_sql(registry)}, {event})"
+    step = _FIELD_STEP.format(obj=obj, name_err=JSON_FIELD_NAME_ERR, type_err=JSON_FIELD_TYP_ERR)
+    syntax = f"'{JSON_SYNTAX_ERR}'"
     if distinguish_blank:
-        syntax = F.when(line == "", F.lit(JSON_BLANK_ERR)).otherwise(syntax)
-    return (
-        F.when(obj.isNull(), syntax)
-        .when(event.isNull(), F.lit(JSON_LACK_EVENT_NAME_ERR))
-        .when(~event.isin(names), F.lit(JSON_LACK_SCHEMA_ERR))
-        .when(F.size(obj) != F.size(spec), F.lit(JSON_FIELD_NUM_ERR))
-        .otherwise(F.coalesce(last_failure, event))
-    )
+        syntax = f"CASE WHEN {line} = '' THEN '{JSON_BLANK_ERR}' ELSE '{JSON_SYNTAX_ERR}' END"
+    return f"""CASE
+  WHEN {obj} IS NULL THEN {syntax}
+  WHEN {event} IS NULL THEN '{JSON_LACK_EVENT_NAME_ERR}'
+  WHEN {event} NOT IN ({names}) THEN '{JSON_LACK_SCHEMA_ERR}'
+  WHEN size({obj}) != size({spec}) THEN '{JSON_FIELD_NUM_ERR}'
+  ELSE coalesce(aggregate({spec}, CAST(NULL AS STRING), {step}), {event})
+END"""
 
 
 def classify(lines: DataFrame, registry: Registry, line_col: str = "line",
@@ -149,7 +152,7 @@ def classify(lines: DataFrame, registry: Registry, line_col: str = "line",
     from the same parse (see :func:`typed_columns`).
     """
     df = with_object(lines, line_col, key_field)
-    verdict = verdict_expr(registry, F.col(line_col), F.col(OBJ), F.col(EVENT), distinguish_blank)
+    verdict = F.expr(verdict_sql(registry, f"`{line_col}`", OBJ, EVENT, distinguish_blank))
     # The verdict comes out of a one-row generator. A filter on it then stays above
     # the classification; pushed below a plain projection it would be inlined into
     # the scan side and repeat the parse once per reference.

@@ -110,24 +110,29 @@ def stage_delivery(lines: DataFrame, registry: Registry, wh: Warehouse, date: st
     and parsed once.
     """
     check_date(date)
-    classified = V.classify(tables.spread(lines, "line_id", source=source), registry)
+    width = tables.spread_width(lines, source)
+    spread = lines.repartition(width, "line_id") if width else lines
+    writers = width or (source if source is not None else lines).rdd.getNumPartitions()
+    classified = V.classify(spread, registry)
     verdicts = list(registry.names) + list(V.ERROR_CODES)
     observation = Observation(f"verdicts-{uuid.uuid4().hex}")
     observed = classified.observe(
         observation, *[F.count_if(F.col("verdict") == v).alias(v) for v in verdicts]
     )
-    staging.stage_date(observed, wh.staging, date)
+    staging.stage_date(observed, wh.staging, date, rebalance=writers > 1)
     counts = observation.get
     return {v: int(n) for v, n in counts.items() if n}
 
 
 def load_event(spark: SparkSession, registry: Registry, wh: Warehouse, event: str, date: str,
-               mode: str = "overwrite", legacy: bool = False) -> float:
-    """Load event's staged lines of ``date`` into its table partition; return seconds taken."""
+               mode: str = "overwrite", legacy: bool = False, present: bool = True) -> float:
+    """Load event's staged lines of ``date`` into its table partition; return seconds taken.
+
+    ``present=False`` says the delivery had no line of this event: the partition is
+    then replaced by nothing, which empties it.
+    """
     start = time.monotonic()
-    staged = staging.read_staged(spark, wh.staging).where(
-        (F.col("part_dt") == date) & (F.col("verdict") == event)
-    )
+    staged = staging.read_staged_folder(spark, wh.staging, date, event, present)
     rows = V.typed_from_lines(staged, registry, event)
     target = wh.tables(spark, registry)
     if mode == "overwrite":
@@ -138,9 +143,12 @@ def load_event(spark: SparkSession, registry: Registry, wh: Warehouse, event: st
 
 
 def load_fan_out(spark: SparkSession, registry: Registry, wh: Warehouse, date: str,
-                 max_parallel: int = 6, timings: dict[str, float] | None = None) -> dict[str, BaseException]:
+                 counts: dict[str, int], max_parallel: int = 6,
+                 timings: dict[str, float] | None = None) -> dict[str, BaseException]:
     """Load every registered event's staged lines of ``date``; return the failures.
 
+    ``counts`` are the staged line counts per verdict (from :func:`stage_delivery`).
+
     Table creation is serialized (catalog changes), the loads then run as
     concurrent jobs. Each outcome and load time is logged, and load times are
     added to ``timings`` when given.
@@ -156,7 +164,8 @@ def load_fan_out(spark: SparkSession, registry: Registry, wh: Warehouse, date: s
 
     def run(event: str) -> tuple[str, float | BaseException]:
         try:
-            return event, load_event(spark, registry, wh, event, date)
+            return event, load_event(spark, registry, wh, event, date,
+                                     present=counts.get(event, 0) > 0)
         except Exception as exc:  # reported below; the other tables still load
             return event, exc
 
@@ -179,7 +188,7 @@ def daily_load(spark: SparkSession, all_lines: DataFrame, registry: Registry, wh
     V.check_registry(registry)
     lines, attempt = delivery(all_lines, date, attempt)
     counts = stage_delivery(lines, registry, wh, date)
-    failures = load_fan_out(spark, registry, wh, date)
+    failures = load_fan_out(spark, registry, wh, date, counts)
     report = [(date, e, counts.get(e, 0), True) for e in registry.names]
     report += [(date, v, n, False) for v, n in sorted(counts.items()) if v not in registry.events]
     if failures:
@@ -283,7 +292,7 @@ def backfill(spark: SparkSession, all_lines: DataFrame, registry: Registry, wh:
         counts = stage_delivery(lines, registry, wh, date)
         if on_step:
             on_step("staged", date, attempt)
-        failures = load_fan_out(spark, registry, wh, date)
+        failures = load_fan_out(spark, registry, wh, date, counts)
         if failures:
             report = [(date, e, counts.get(e, 0), True) for e in registry.names]
             raise LoadError(failures, report)
@@ -348,8 +357,8 @@ def load_fan_out_report(spark: SparkSession, data_dir: str, date: str | None = N
     wh = new_warehouse(spark, root)
     registry = logs.registry(spark, data_dir)
     lines, _ = delivery(all_lines, date)
-    stage_delivery(lines, registry, wh, date)
-    failures = load_fan_out(spark, registry, wh, date)
+    counts = stage_delivery(lines, registry, wh, date)
+    failures = load_fan_out(spark, registry, wh, date, counts)
     if failures:
         raise LoadError(failures, [])
     summary = table_summary(spark, registry, wh).where(F.col("part_dt") == date)

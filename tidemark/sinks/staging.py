@@ -31,13 +31,18 @@ def check_date(date: str) -> str:
     return date
 
 
-def stage_date(classified: DataFrame, root: str, date: str) -> str:
-    """Write one date's classified lines, replacing all of that date's staged output."""
+def stage_date(classified: DataFrame, root: str, date: str, rebalance: bool = True) -> str:
+    """Write one date's classified lines, replacing all of that date's staged output.
+
+    ``rebalance=False`` skips the rebalancing exchange when a single task writes.
+    """
     check_date(date)
     path = f"{root.rstrip('/')}/part_dt={date}"
+    rows = classified.select("line_id", "line", "verdict")
+    if rebalance:
+        rows = rows.hint("rebalance", "verdict")
     (
-        classified.select("line_id", "line", "verdict")
-        .hint("rebalance", "verdict")
+        rows
         .write.mode("overwrite")
         .partitionBy("verdict")
         .parquet(path)
@@ -61,6 +66,20 @@ def read_staged(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STAGED_SCHEMA).parquet(root)
 
 
+def read_staged_folder(spark: SparkSession, root: str, date: str, verdict: str,
+                       present: bool = True) -> DataFrame:
+    """One date's lines of one verdict, listing only that folder.
+
+    ``present=False`` (the delivery had no such line, so the folder was never
+    written) gives an empty frame of the same schema.
+    """
+    check_date(date)
+    if not present:
+        return spark.createDataFrame([], STAGED_SCHEMA)
+    path = f"{root.rstrip('/')}/part_dt={date}/verdict={verdict}"
+    return spark.read.schema(STAGED_SCHEMA).option("basePath", root).parquet(path)
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Only the rejected lines; accepted folders are never opened."""
     return read_staged(spark, root).where(F.col("verdict").isin(list(ERROR_CODES)))
