@@ -26,19 +26,3 @@ def spark() -> SparkSession:
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
-
-
-@pytest.fixture(scope="session")
-def sf001(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001(data_root) -> str:
-    return os.path.join(data_root, "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")

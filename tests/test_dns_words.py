@@ -131,7 +131,7 @@ def test_dense_index_numbers_rows_in_order(spark):
 def test_scatter_law(spark, data_root):
     path = os.path.join(data_root, "sf0.01")
     rows = dns.repartition_scatter(spark, path).collect()
-    hot = dns._watched(spark, path).where(F.col("is_hot")).count()
+    hot = dns.watched_lines(spark, path).where(F.col("is_hot")).count()
     assert sum(r.n_rows for r in rows) == hot
     assert max(r.n_rows for r in rows) <= 2 * -(-hot // 100) + 8
     assert all(0 <= r.partition_id < 100 for r in rows)
@@ -143,7 +143,7 @@ def test_sticky_over_days_numbers_by_first_date(spark, data_root):
     seed = {r.key: (r.seq, r.bucket) for r in spark.read.parquet(f"{path}/bucket_map.parquet").collect()}
     for k, v in seed.items():
         assert got[k] == v
-    keyed = dns._keyed(spark, path).groupBy("target_ip").agg(F.min("log_date").alias("d")).collect()
+    keyed = dns.keyed_lines(spark, path).groupBy("target_ip").agg(F.min("log_date").alias("d")).collect()
     new = sorted((r.d, r.target_ip) for r in keyed if r.target_ip not in seed)
     start = max(s for s, _ in seed.values()) + 1
     for i, (_, key) in enumerate(new):

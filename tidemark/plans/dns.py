@@ -9,86 +9,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions import net
 from tidemark.operators import aggregate as agg
 from tidemark.operators import dns, placement, sketches, skew, topk
 from tidemark.session import checkpoint, fresh_dir
 from tidemark.sources import tables
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every DNS line with its client, target (null when short) and field count."""
     return dns.parse_lines(tables.dns_lines(spark, data_dir))
 
 
-def _watched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dns.keep_watched(_parsed(spark, data_dir), tables.target_watchlist(spark, data_dir))
+def watched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose target is exactly a watched target, with ``is_hot``."""
+    return dns.keep_watched(parsed_lines(spark, data_dir), tables.target_watchlist(spark, data_dir))
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def watched_prefix_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(req_id, log_date, target_ip, client_prefix, is_hot) for every usable watched line."""
     return dns.watched_pairs(tables.dns_lines(spark, data_dir), tables.target_watchlist(spark, data_dir))
 
 
-def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with at least 4 fields, keyed by their unchanged field 3."""
-    return _parsed(spark, data_dir).where(F.col("target_ip").isNotNull())
+    return parsed_lines(spark, data_dir).where(F.col("target_ip").isNotNull())
 
 
 def scan_delimited_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client (field 0) and target (field 3, null when short) of every line."""
-    return _parsed(spark, data_dir).select("req_id", "client_ip", "target_ip")
+    return parsed_lines(spark, data_dir).select("req_id", "client_ip", "target_ip")
 
 
 def filter_key_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose target is exactly a watched target."""
-    return _watched(spark, data_dir).select("req_id", "client_ip", "target_ip")
+    return watched_lines(spark, data_dir).select("req_id", "client_ip", "target_ip")
 
 
 def split_hot_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched lines tagged with the branch that aggregates them."""
-    return _watched(spark, data_dir).select(
+    return watched_lines(spark, data_dir).select(
         "req_id", "target_ip", F.when(F.col("is_hot"), "hot").otherwise("cold").alias("branch")
     )
 
 
 def project_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watched lines reduced to (target, client /24 prefix)."""
-    return _pairs(spark, data_dir).select("req_id", "target_ip", "client_prefix")
+    return watched_prefix_pairs(spark, data_dir).select("req_id", "target_ip", "client_prefix")
 
 
 def ip_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's client field and its prefix up to the last '.'."""
-    from tidemark.functions import net
-
-    return _parsed(spark, data_dir).select(
+    return parsed_lines(spark, data_dir).select(
         "req_id", "client_ip", net.ip_prefix(F.col("client_ip")).alias("client_prefix")
     )
 
 
 def collect_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.collect_by_key(_pairs(spark, data_dir))
+    return agg.collect_by_key(watched_prefix_pairs(spark, data_dir))
 
 
 def histogram_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.histogram(_pairs(spark, data_dir))
+    return agg.histogram(watched_prefix_pairs(spark, data_dir))
 
 
 def daily_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """One partial histogram per log date: (log_date, target_ip, client_prefix, n)."""
-    return _pairs(spark, data_dir).groupBy("log_date", "target_ip", "client_prefix").agg(
+    return watched_prefix_pairs(spark, data_dir).groupBy("log_date", "target_ip", "client_prefix").agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
 def distinct_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.distinct_count(agg.histogram(_pairs(spark, data_dir)))
+    return agg.distinct_count(agg.histogram(watched_prefix_pairs(spark, data_dir)))
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.distinct_keys(_pairs(spark, data_dir))
+    return agg.distinct_keys(watched_prefix_pairs(spark, data_dir))
 
 
 def dns_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and reason, lines the prefix jobs cannot use."""
-    reasons = dns.malformed_reason(_parsed(spark, data_dir)).where(F.col("reason").isNotNull())
+    reasons = dns.malformed_reason(parsed_lines(spark, data_dir)).where(F.col("reason").isNotNull())
     return reasons.groupBy("log_date", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -104,16 +106,16 @@ def _shares(keyed: DataFrame) -> DataFrame:
 
 def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's line count and share of all lines with at least 4 fields."""
-    return _shares(_keyed(spark, data_dir))
+    return _shares(keyed_lines(spark, data_dir))
 
 
 def detect_hot_keys(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
     """Targets holding at least ``threshold`` of all lines with at least 4 fields."""
-    return _shares(_keyed(spark, data_dir)).where(F.col("share") >= threshold)
+    return _shares(keyed_lines(spark, data_dir)).where(F.col("share") >= threshold)
 
 
 def top_prefixes_per_target(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    hist = agg.histogram(_pairs(spark, data_dir))
+    hist = agg.histogram(watched_prefix_pairs(spark, data_dir))
     order = [F.col("n").desc(), F.col("client_prefix").asc()]
     return topk.top_per_group(hist, "target_ip", "client_prefix", k, order).select(
         "target_ip", "client_prefix", "n", "rank"
@@ -121,40 +123,40 @@ def top_prefixes_per_target(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def approx_distinct_prefixes_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pairs(spark, data_dir).groupBy("target_ip").agg(
+    return watched_prefix_pairs(spark, data_dir).groupBy("target_ip").agg(
         F.count(F.lit(1)).alias("n_requests"),
         sketches.approx_distinct("client_prefix").alias("n_prefixes_est"),
     )
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
-    return sketches.heavy_hitters(_keyed(spark, data_dir), "target_ip", threshold)
+    return sketches.heavy_hitters(keyed_lines(spark, data_dir), "target_ip", threshold)
 
 
 # Skew strategies: all return (target_ip, n_requests, n_prefixes).
 
 def skew_plain_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skew.plain_agg(_pairs(spark, data_dir), width=4)
+    return skew.plain_agg(watched_prefix_pairs(spark, data_dir), width=4)
 
 
 def skew_widened_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skew.widened_agg(_pairs(spark, data_dir), width=12)
+    return skew.widened_agg(watched_prefix_pairs(spark, data_dir), width=12)
 
 
 def skew_isolated_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skew.isolated_agg(_pairs(spark, data_dir), scatter=100, cold_width=3)
+    return skew.isolated_agg(watched_prefix_pairs(spark, data_dir), scatter=100, cold_width=3)
 
 
 def skew_tiered_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skew.tiered_agg(_pairs(spark, data_dir), fanouts=(99, 9), width=4)
+    return skew.tiered_agg(watched_prefix_pairs(spark, data_dir), fanouts=(99, 9), width=4)
 
 
 def skew_salted_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skew.salted_agg(_pairs(spark, data_dir), n_salts=99, width=4)
+    return skew.salted_agg(watched_prefix_pairs(spark, data_dir), n_salts=99, width=4)
 
 
 def skew_per_key_agg(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skew.per_key_agg(_pairs(spark, data_dir), fanouts=(99, 9))
+    return skew.per_key_agg(watched_prefix_pairs(spark, data_dir), fanouts=(99, 9))
 
 
 def _store(spark: SparkSession, data_dir: str, store_dir: str | None) -> placement.BucketStore:
@@ -168,11 +170,11 @@ def _store(spark: SparkSession, data_dir: str, store_dir: str | None) -> placeme
 
 def skew_sticky_agg(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     store = _store(spark, data_dir, store_dir)
-    return skew.sticky_agg(_pairs(spark, data_dir), store, fanouts=(99, 9))
+    return skew.sticky_agg(watched_prefix_pairs(spark, data_dir), store, fanouts=(99, 9))
 
 
 def salt_keys(spark: SparkSession, data_dir: str, n_salts: int = 99) -> DataFrame:
-    return skew.salt_keys(_pairs(spark, data_dir), n_salts).select(
+    return skew.salt_keys(watched_prefix_pairs(spark, data_dir), n_salts).select(
         "req_id", "target_ip", "client_prefix", "salt"
     )
 
@@ -180,12 +182,12 @@ def salt_keys(spark: SparkSession, data_dir: str, n_salts: int = 99) -> DataFram
 # Placement: each returns what is observed on the laid-out rows.
 
 def repartition_hash(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    laid = placement.by_hash(_watched(spark, data_dir).select("target_ip"), n, "target_ip")
+    laid = placement.by_hash(watched_lines(spark, data_dir).select("target_ip"), n, "target_ip")
     return placement.observe(laid, "target_ip").select("target_ip", "n_rows", "n_partitions")
 
 
 def repartition_scatter(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    hot = _watched(spark, data_dir).where(F.col("is_hot")).select("req_id")
+    hot = watched_lines(spark, data_dir).where(F.col("is_hot")).select("req_id")
     laid = placement.scatter(hot, n, "req_id")
     return (
         laid.select(F.spark_partition_id().alias("partition_id"))
@@ -195,19 +197,19 @@ def repartition_scatter(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
 
 
 def repartition_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    laid = placement.per_key(_watched(spark, data_dir).select("target_ip"), "target_ip")
+    laid = placement.per_key(watched_lines(spark, data_dir).select("target_ip"), "target_ip")
     return placement.observe(laid, "target_ip").select("target_ip", "partition_id", "n_rows")
 
 
 def repartition_key_suffix(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
-    laid = placement.by_key_suffix(_keyed(spark, data_dir).select("target_ip"), n, "target_ip")
+    laid = placement.by_key_suffix(keyed_lines(spark, data_dir).select("target_ip"), n, "target_ip")
     return placement.observe(laid, "target_ip").select("target_ip", "partition_id", "n_rows")
 
 
 def repartition_sticky(spark: SparkSession, data_dir: str, n: int | None = None,
                        store_dir: str | None = None) -> DataFrame:
     store = _store(spark, data_dir, store_dir)
-    watched = _watched(spark, data_dir).select("target_ip")
+    watched = watched_lines(spark, data_dir).select("target_ip")
     buckets = store.assign(watched, "target_ip", n)
     n_buckets = store.n_buckets(n)
     laid = placement.by_column(watched.join(buckets, "target_ip"), n_buckets, "bucket")
@@ -219,7 +221,7 @@ def sticky_placement_over_days(spark: SparkSession, data_dir: str, store_dir: st
     store = _store(spark, data_dir, store_dir)
     # The distinct (date, key) pairs are computed and checkpointed once; each daily
     # run then reads its date's keys from that, not from the raw lines.
-    daily_keys = checkpoint(_keyed(spark, data_dir).select("log_date", "target_ip").distinct())
+    daily_keys = checkpoint(keyed_lines(spark, data_dir).select("log_date", "target_ip").distinct())
     dates = [r["log_date"] for r in daily_keys.select("log_date").distinct().orderBy("log_date").collect()]
     for day in dates:
         store.assign(daily_keys.where(F.col("log_date") == day), "target_ip")
