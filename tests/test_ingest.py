@@ -166,3 +166,29 @@ def test_check_date():
     assert check_date("2026-10-01") == "2026-10-01"
     with pytest.raises(ValueError):
         check_date("2026-10-01; DROP")
+
+
+def test_rerun_replace_keeps_latest_attempt_counts(spark, folder, expected):
+    got = {(r.part_dt, r.verdict): r.n for r in recharge.sink_rerun_replace(spark, folder).collect()}
+    want = {(d, v): n for d, counts in expected[1].items() for v, n in counts.items()}
+    assert got == want
+
+
+def test_quarantine_and_routing_keep_lines_verbatim(spark, folder):
+    from collections import Counter
+
+    reg = logs.registry(spark, folder)
+    spec = {e: [(f.name, f.type) for f in reg.fields(e)] for e in reg.names}
+    rows = spark.read.parquet(f"{folder}/game_log_lines.parquet").collect()
+    latest = defaultdict(int)
+    for r in rows:
+        latest[r.log_date] = max(latest[r.log_date], r.attempt)
+    current = [r for r in rows if r.attempt == latest[r.log_date]]
+    want_q = Counter((r.log_date, verdict(r.line, spec), r.line) for r in current
+                     if verdict(r.line, spec) not in spec)
+    got_q = Counter(tuple(r) for r in recharge.sink_quarantine(spark, folder).collect())
+    assert got_q == want_q
+    first = min(latest)
+    want_r = Counter((first, verdict(r.line, spec), r.line) for r in current if r.log_date == first)
+    got_r = Counter(tuple(r) for r in recharge.sink_route_by_key(spark, folder).collect())
+    assert got_r == want_r

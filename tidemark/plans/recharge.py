@@ -173,8 +173,9 @@ def sink_rerun_replace(spark: SparkSession, data_dir: str, root: str | None = No
     wh = ingest.new_warehouse(spark, root)
     reg = logs.registry(spark, data_dir)
     all_lines = tables.game_log_lines(spark, data_dir)
+    landed = ingest.land_deliveries(spark, all_lines, wh)
     for date, attempt in ingest.deliveries(all_lines):
-        lines, _ = ingest.delivery(all_lines, date, attempt)
+        lines = landed.where((F.col("log_date") == date) & (F.col("attempt") == attempt))
         ingest.stage_delivery(lines, reg, wh, date)
     return staging.read_staged(spark, wh.staging).groupBy("part_dt", "verdict").agg(
         F.count(F.lit(1)).alias("n")
