@@ -134,8 +134,8 @@ def test_matches_brute_force_on_tables(spark, data_root, folder):
     assert not mismatches, [(m, lines[m[0]][:200]) for m in mismatches[:5]]
 
 
-def test_filter_on_verdict_parses_once(spark, sf001):
-    plan = logs.check_field_types(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+def test_filter_on_verdict_parses_once(spark, data_root):
+    plan = logs.check_field_types(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parse_json") + plan.count("parseJson") <= 1
 
 

@@ -77,24 +77,22 @@ def with_object(lines: DataFrame, line_col: str = "line", key_field: str = DEFAU
     return df.select(*cols, OBJ, F.when(event != "", event).alias(EVENT))
 
 
-# One step of the field scan over the event's (name, type) list: this field's error if
-# it fails, else the error so far. Kinds are read with schema_of_variant: strings are
+# Per field of the event's (name, type) list, its error code or null: the value is
+# looked up once, then tested. Kinds are read with schema_of_variant: strings are
 # STRING, integer tokens BIGINT (DECIMAL(p,0) beyond 64 bits), fractions DECIMAL(p,s),
 # exponents DOUBLE, JSON null VOID.
-_FIELD_STEP = """
-(acc, f) -> CASE
-  WHEN try_element_at({obj}, f.name) IS NULL OR is_variant_null(try_element_at({obj}, f.name))
-    THEN '{name_err}'
-  WHEN CASE f.type
-         WHEN 'string' THEN schema_of_variant(try_element_at({obj}, f.name)) != 'STRING'
-         WHEN 'long' THEN schema_of_variant(try_element_at({obj}, f.name)) != 'BIGINT'
-         WHEN 'int' THEN schema_of_variant(try_element_at({obj}, f.name)) != 'BIGINT'
-                         OR try_cast(try_element_at({obj}, f.name) AS INT) IS NULL
-         ELSE NOT startswith(schema_of_variant(try_element_at({obj}, f.name)), 'DECIMAL')
-       END
-    THEN '{type_err}'
-  ELSE acc
-END"""
+_FIELD_CODES = """
+transform(
+  transform({spec}, f -> named_struct('v', try_element_at({obj}, f.name), 't', f.type)),
+  e -> CASE
+    WHEN e.v IS NULL OR is_variant_null(e.v) THEN '{name_err}'
+    WHEN CASE e.t
+           WHEN 'string' THEN schema_of_variant(e.v) != 'STRING'
+           WHEN 'long' THEN schema_of_variant(e.v) != 'BIGINT'
+           WHEN 'int' THEN schema_of_variant(e.v) != 'BIGINT' OR try_cast(e.v AS INT) IS NULL
+           ELSE NOT startswith(schema_of_variant(e.v), 'DECIMAL')
+         END THEN '{type_err}'
+  END)"""
 
 
 def sql_string(value: str) -> str:
@@ -123,14 +121,15 @@ def verdict_sql(registry: Registry, line: str, obj: str, event: str,
                 distinguish_blank: bool = False) -> str:
     """The verdict as one SQL expression over the line, parsed-object and event columns.
 
-    The field scan folds over the event's field list (``aggregate``), keeping the last
-    failure, so the expression stays the same size whatever the registry holds; being
+    The field scan maps the event's field list to error codes and keeps the last
+    one, so the expression stays the same size whatever the registry holds; being
     one SQL text, it is also built with a single call into the JVM.
     """
     check_registry(registry)
     names = ", ".join(sql_string(n) for n in registry.names)
     spec = f"try_element_at({registry_spec_sql(registry)}, {event})"
-    step = _FIELD_STEP.format(obj=obj, name_err=JSON_FIELD_NAME_ERR, type_err=JSON_FIELD_TYP_ERR)
+    codes = _FIELD_CODES.format(spec=spec, obj=obj, name_err=JSON_FIELD_NAME_ERR,
+                                type_err=JSON_FIELD_TYP_ERR)
     syntax = f"'{JSON_SYNTAX_ERR}'"
     if distinguish_blank:
         syntax = f"CASE WHEN {line} = '' THEN '{JSON_BLANK_ERR}' ELSE '{JSON_SYNTAX_ERR}' END"
@@ -139,7 +138,7 @@ def verdict_sql(registry: Registry, line: str, obj: str, event: str,
   WHEN {event} IS NULL THEN '{JSON_LACK_EVENT_NAME_ERR}'
   WHEN {event} NOT IN ({names}) THEN '{JSON_LACK_SCHEMA_ERR}'
   WHEN size({obj}) != size({spec}) THEN '{JSON_FIELD_NUM_ERR}'
-  ELSE coalesce(aggregate({spec}, CAST(NULL AS STRING), {step}), {event})
+  ELSE coalesce(try_element_at(filter({codes}, c -> c IS NOT NULL), -1), {event})
 END"""
 
 
