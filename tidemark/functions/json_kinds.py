@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def object_probe(line: Column, tag: Column) -> Column:
-    """Parse ``[line,tag]`` as a JSON array of variants.
+    """Parse ``[line,tag]`` as one JSON variant.
 
     Spark's JSON parser stops after the first complete value and ignores what
     follows. Appending a second element that depends on the line (its 64-bit hash)
@@ -21,15 +21,16 @@ def object_probe(line: Column, tag: Column) -> Column:
     second record on the line or a stray bracket, in a single parse.
     """
     text = F.concat(F.lit("["), line, F.lit(","), tag.cast("string"), F.lit("]"))
-    return F.try_parse_json(text).try_cast("array<variant>")
+    return F.try_parse_json(text)
 
 
 def object_from_probe(probe: Column, tag: Column) -> Column:
     """The line's top-level object as ``map<string,variant>``, or null when the line is not
     exactly one well-formed JSON object (blank, cut off, trailing text, duplicate key,
     or a top-level value that is not an object)."""
-    complete = (F.size(probe) == 2) & (F.get(probe, 1).try_cast("bigint") == tag)
-    return F.when(complete, F.get(probe, 0).try_cast("map<string,variant>"))
+    complete = (F.try_variant_get(probe, "$[1]", "bigint") == tag) & F.try_variant_get(
+        probe, "$[2]", "variant").isNull()
+    return F.when(complete, F.try_variant_get(probe, "$[0]", "map<string,variant>"))
 
 
 def kind(value: Column) -> Column:
