@@ -132,3 +132,17 @@ def test_reject_rate_by_collector(spark, setup):
     got = {(r.log_date, r.collector): [r.n_lines, r.n_rejected]
            for r in logs.reject_rate_by_collector(spark, path).collect()}
     assert got == dict(want)
+
+
+def test_quarantine_growth(spark, setup):
+    path, spec, rows, latest, verdicts = setup
+    counts = Counter((verdicts[r.line_id], r.log_date) for r in rows
+                     if r.attempt == latest[r.log_date] and verdicts[r.line_id] not in spec)
+    got = {(r.verdict, r.log_date): (r.n_rejected, r.n_previous, r.change)
+           for r in logs.quarantine_growth_by_reason(spark, path).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(counts)
+    for (v, d), (n, prev, change) in got.items():
+        earlier = sorted(x for (vv, x) in counts if vv == v and x < d)
+        want_prev = counts[(v, earlier[-1])] if earlier else None
+        assert prev == want_prev
+        assert change == n - (want_prev or 0)

@@ -204,3 +204,23 @@ def reject_rate_by_collector(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if("_rejected").alias("n_rejected"),
     ).withColumn("reject_rate", F.col("n_rejected") / F.col("n_lines"))
+
+
+def quarantine_growth_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per error class and date of each date's latest delivery: rejected lines, the
+    previous date's count for that class and the change, to alert when a class jumps.
+
+    The window runs per error class over its dates only (one row per date), never
+    over lines.
+    """
+    from pyspark.sql.window import Window
+
+    rejected = classified(spark, data_dir, latest_only=True).where(F.col("verdict").isin(list(V.ERROR_CODES)))
+    daily = rejected.groupBy("verdict", "log_date").agg(F.count(F.lit(1)).alias("n_rejected"))
+    by_date = Window.partitionBy("verdict").orderBy("log_date")
+    previous = F.lag("n_rejected").over(by_date)
+    return daily.select(
+        "verdict", "log_date", "n_rejected",
+        previous.alias("n_previous"),
+        (F.col("n_rejected") - F.coalesce(previous, F.lit(0))).alias("change"),
+    )

@@ -38,8 +38,9 @@ def approx_word_top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataF
 
 
 def save_text_pairs(counts: DataFrame, path: str) -> None:
-    """Save (word, n) pairs as '(word,n)' text lines."""
-    words.as_text_pairs(counts).write.mode("overwrite").option("lineSep", "\n").text(path)
+    """Save (word, n) pairs as '(word,n)' text lines into a new folder (an existing one
+    is refused, never replaced)."""
+    words.as_text_pairs(counts).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def sink_text_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
