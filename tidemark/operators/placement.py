@@ -115,6 +115,15 @@ class BucketStore:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(self.path)
 
+    def exists(self) -> bool:
+        from pyspark.errors import AnalysisException
+
+        try:
+            self.read()
+        except AnalysisException:
+            return False
+        return True
+
     def seed(self, initial: DataFrame) -> "BucketStore":
         """Start the store from an existing map (for example the one a previous system kept)."""
         initial.select("key", F.col("seq").cast("bigint"), F.col("bucket").cast("int"),

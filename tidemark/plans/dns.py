@@ -160,12 +160,12 @@ def skew_per_key_agg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, data_dir: str, store_dir: str | None) -> placement.BucketStore:
-    """A bucket store; a new one starts from the delivered ``bucket_map``."""
-    if store_dir is None:
-        store_dir = fresh_dir(spark, "bucket-store")
-        store = placement.BucketStore(spark, store_dir)
-        return store.seed(tables.bucket_map(spark, data_dir))
-    return placement.BucketStore(spark, store_dir)
+    """The bucket store at ``store_dir`` (a fresh folder when None); a store that does not
+    exist yet starts from the delivered ``bucket_map``."""
+    store = placement.BucketStore(spark, store_dir or fresh_dir(spark, "bucket-store"))
+    if not store.exists():
+        store.seed(tables.bucket_map(spark, data_dir))
+    return store
 
 
 def skew_sticky_agg(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
