@@ -23,12 +23,11 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,25 +102,21 @@ def stage_delivery(lines: DataFrame, registry: Registry, wh: Warehouse, date: st
                    source: DataFrame | None = None) -> dict[str, int]:
     """Classify and stage one delivery; return the staged line count per verdict.
 
+    The counts are read back from the staged folder (only its partition column, so
+    only file metadata is read). Counting while writing would be cheaper but is not
+    safe: a stage re-run after a lost executor would count its lines again.
     ``source`` is the table scan the delivery was filtered from (used to judge
     whether the input needs spreading over more tasks).
-
-    The counts are observed while the staging write runs, so the delivery is read
-    and parsed once.
     """
     check_date(date)
     width = tables.spread_width(lines, source)
     spread = lines.repartition(width, "line_id") if width else lines
     writers = width or (source if source is not None else lines).rdd.getNumPartitions()
     classified = V.classify(spread, registry)
-    verdicts = list(registry.names) + list(V.ERROR_CODES)
-    observation = Observation(f"verdicts-{uuid.uuid4().hex}")
-    observed = classified.observe(
-        observation, *[F.count_if(F.col("verdict") == v).alias(v) for v in verdicts]
-    )
-    staging.stage_date(observed, wh.staging, date, rebalance=writers > 1)
-    counts = observation.get
-    return {v: int(n) for v, n in counts.items() if n}
+    staging.stage_date(classified, wh.staging, date, rebalance=writers > 1)
+    staged = staging.read_staged(lines.sparkSession, f"{wh.staging}/part_dt={date}")
+    rows = bounded_rows(staged.groupBy("verdict").count(), 10_000, "verdict counts")
+    return {r["verdict"]: int(r["count"]) for r in rows}
 
 
 def load_event(spark: SparkSession, registry: Registry, wh: Warehouse, event: str, date: str,

@@ -22,6 +22,7 @@ from tidemark.operators.validate import ERROR_CODES
 _SAFE_DATE = re.compile(r"^[A-Za-z0-9_-]+$")
 
 STAGED_SCHEMA = "line_id bigint, line string, part_dt string, verdict string"
+DATE_FOLDER_SCHEMA = "line_id bigint, line string, verdict string"
 
 
 def check_date(date: str) -> str:
@@ -62,8 +63,10 @@ def stage_all(classified: DataFrame, root: str, date_col: str = "log_date") -> N
 
 
 def read_staged(spark: SparkSession, root: str) -> DataFrame:
-    """The whole staging area; filters on part_dt and verdict prune folders."""
-    return spark.read.schema(STAGED_SCHEMA).parquet(root)
+    """The whole staging area, or one ``part_dt=...`` folder of it; filters on part_dt
+    and verdict prune folders."""
+    schema = DATE_FOLDER_SCHEMA if "/part_dt=" in root else STAGED_SCHEMA
+    return spark.read.schema(schema).parquet(root)
 
 
 def read_staged_folder(spark: SparkSession, root: str, date: str, verdict: str,
