@@ -23,6 +23,7 @@ def field(parts: Column, i: int) -> Column:
 
 
 def has_fields(parts: Column, n: int) -> Column:
+    """True when the split line has at least ``n`` fields."""
     return F.size(parts) >= n
 
 

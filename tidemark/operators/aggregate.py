@@ -56,4 +56,5 @@ def collect_by_key(pairs: DataFrame, key: str = "target_ip", value: str = "clien
 
 
 def distinct_keys(pairs: DataFrame, key: str = "target_ip") -> DataFrame:
+    """The distinct keys that occur (one shuffle of at most one row per key and map task)."""
     return pairs.select(key).distinct()

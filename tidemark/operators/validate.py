@@ -54,6 +54,7 @@ _PROBE, _TAG, _EVENT_VALUE, _EVENT_KIND = "_probe", "_tag", "_event_value", "_ev
 
 
 def check_registry(registry: Registry) -> None:
+    """Refuse a registry whose event names collide with an error code."""
     clash = set(registry.names) & set(ERROR_CODES)
     if clash:
         raise ValueError(f"event names collide with error codes: {sorted(clash)}")

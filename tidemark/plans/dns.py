@@ -66,10 +66,12 @@ def ip_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(target_ip, prefixes): every usable watched line's prefix, duplicates kept, sorted."""
     return agg.collect_by_key(watched_prefix_pairs(spark, data_dir))
 
 
 def histogram_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(target_ip, client_prefix, n): requests per prefix per watched target."""
     return agg.histogram(watched_prefix_pairs(spark, data_dir))
 
 
@@ -81,10 +83,12 @@ def daily_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(target_ip, n_requests, n_prefixes) per watched target."""
     return agg.distinct_count(agg.histogram(watched_prefix_pairs(spark, data_dir)))
 
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched targets that occur among usable lines."""
     return agg.distinct_keys(watched_prefix_pairs(spark, data_dir))
 
 
@@ -115,6 +119,7 @@ def detect_hot_keys(spark: SparkSession, data_dir: str, threshold: float = 0.05)
 
 
 def top_prefixes_per_target(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per watched target, its ``k`` busiest prefixes with exact counts and 1-based rank."""
     hist = agg.histogram(watched_prefix_pairs(spark, data_dir))
     order = [F.col("n").desc(), F.col("client_prefix").asc()]
     return topk.top_per_group(hist, "target_ip", "client_prefix", k, order).select(
@@ -123,6 +128,7 @@ def top_prefixes_per_target(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def approx_distinct_prefixes_by_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact request counts and sketch-estimated distinct prefixes per watched target."""
     return watched_prefix_pairs(spark, data_dir).groupBy("target_ip").agg(
         F.count(F.lit(1)).alias("n_requests"),
         sketches.approx_distinct("client_prefix").alias("n_prefixes_est"),
@@ -130,32 +136,39 @@ def approx_distinct_prefixes_by_target(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Heavy-hitter targets and estimated shares, from one bounded-memory pass."""
     return sketches.heavy_hitters(keyed_lines(spark, data_dir), "target_ip", threshold)
 
 
 # Skew strategies: all return (target_ip, n_requests, n_prefixes).
 
 def skew_plain_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-target prefix counts, no mitigation beyond partial aggregation, 4 final partitions."""
     return skew.plain_agg(watched_prefix_pairs(spark, data_dir), width=4)
 
 
 def skew_widened_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-target prefix counts with a 12-partition final shuffle."""
     return skew.widened_agg(watched_prefix_pairs(spark, data_dir), width=12)
 
 
 def skew_isolated_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-target prefix counts with the hot target scattered over 100 parts apart."""
     return skew.isolated_agg(watched_prefix_pairs(spark, data_dir), scatter=100, cold_width=3)
 
 
 def skew_tiered_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-target prefix counts with hot rows salted 99 ways, then 9, then unsalted."""
     return skew.tiered_agg(watched_prefix_pairs(spark, data_dir), fanouts=(99, 9), width=4)
 
 
 def skew_salted_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-target prefix counts with hot rows salted 99 ways, then unsalted."""
     return skew.salted_agg(watched_prefix_pairs(spark, data_dir), n_salts=99, width=4)
 
 
 def skew_per_key_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-target prefix counts, tiered salting, one output partition per target."""
     return skew.per_key_agg(watched_prefix_pairs(spark, data_dir), fanouts=(99, 9))
 
 
@@ -169,11 +182,13 @@ def _store(spark: SparkSession, data_dir: str, store_dir: str | None) -> placeme
 
 
 def skew_sticky_agg(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Per-target prefix counts, tiered salting, output placed by the stored bucket map."""
     store = _store(spark, data_dir, store_dir)
     return skew.sticky_agg(watched_prefix_pairs(spark, data_dir), store, fanouts=(99, 9))
 
 
 def salt_keys(spark: SparkSession, data_dir: str, n_salts: int = 99) -> DataFrame:
+    """Usable watched lines with a salt: 0..n_salts-1 for hot targets, 0 otherwise."""
     return skew.salt_keys(watched_prefix_pairs(spark, data_dir), n_salts).select(
         "req_id", "target_ip", "client_prefix", "salt"
     )
@@ -182,11 +197,13 @@ def salt_keys(spark: SparkSession, data_dir: str, n_salts: int = 99) -> DataFram
 # Placement: each returns what is observed on the laid-out rows.
 
 def repartition_hash(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Watched lines hashed by target into ``n`` partitions; rows and partitions per target."""
     laid = placement.by_hash(watched_lines(spark, data_dir).select("target_ip"), n, "target_ip")
     return placement.observe(laid, "target_ip").select("target_ip", "n_rows", "n_partitions")
 
 
 def repartition_scatter(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """Hot-target lines spread over ``n`` partitions by a row-id hash; rows per partition."""
     hot = watched_lines(spark, data_dir).where(F.col("is_hot")).select("req_id")
     laid = placement.scatter(hot, n, "req_id")
     return (
@@ -197,17 +214,20 @@ def repartition_scatter(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
 
 
 def repartition_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watched target in its own partition, numbered by key order; observed placement."""
     laid = placement.per_key(watched_lines(spark, data_dir).select("target_ip"), "target_ip")
     return placement.observe(laid, "target_ip").select("target_ip", "partition_id", "n_rows")
 
 
 def repartition_key_suffix(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    """Lines placed by the target's last digit mod ``n``; observed placement per key."""
     laid = placement.by_key_suffix(keyed_lines(spark, data_dir).select("target_ip"), n, "target_ip")
     return placement.observe(laid, "target_ip").select("target_ip", "partition_id", "n_rows")
 
 
 def repartition_sticky(spark: SparkSession, data_dir: str, n: int | None = None,
                        store_dir: str | None = None) -> DataFrame:
+    """Watched lines placed by the stored bucket map (extended with new targets)."""
     store = _store(spark, data_dir, store_dir)
     watched = watched_lines(spark, data_dir).select("target_ip")
     buckets = store.assign(watched, "target_ip", n)

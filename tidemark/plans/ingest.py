@@ -83,6 +83,7 @@ class Warehouse:
 
 
 def new_warehouse(spark: SparkSession, root: str | None = None, database: str | None = None) -> Warehouse:
+    """A warehouse under ``root`` (a fresh folder below the checkpoint root when None)."""
     root = (root or fresh_dir(spark, "warehouse")).rstrip("/")
     database = database or "tidemark_" + root.rsplit("-", 1)[-1].replace("/", "_")
     return Warehouse(root, database)
@@ -192,6 +193,7 @@ def daily_load(spark: SparkSession, all_lines: DataFrame, registry: Registry, wh
 
 
 def report_frame(spark: SparkSession, report: list[tuple]) -> DataFrame:
+    """The daily-load report rows as a DataFrame."""
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -206,10 +208,12 @@ def ingest_daily_logs(spark: SparkSession, data_dir: str, date: str | None = Non
 
 
 def earliest_date(all_lines: DataFrame) -> str:
+    """The earliest delivered log date."""
     return all_lines.agg(F.min("log_date").alias("d")).collect()[0]["d"]
 
 
 def deliveries(all_lines: DataFrame) -> list[tuple[str, int]]:
+    """All (log_date, attempt) deliveries in ascending order."""
     rows = bounded_rows(
         all_lines.select("log_date", "attempt").distinct(), MAX_DELIVERIES, "deliveries"
     )

@@ -17,6 +17,7 @@ from tidemark.sources import tables
 
 
 def registry(spark: SparkSession, data_dir: str) -> Registry:
+    """The schema registry delivered with the tables."""
     return Registry.from_table(tables.schema_registry(spark, data_dir))
 
 
@@ -25,6 +26,7 @@ LINE_COLUMNS = ("line_id", "log_date", "attempt", "line")
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines (id, date, attempt, text), spread over cores when small."""
     return tables.spread(tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS), "line_id")
 
 
@@ -40,6 +42,7 @@ def latest_deliveries(all_lines: DataFrame) -> DataFrame:
 
 def classified(spark: SparkSession, data_dir: str, latest_only: bool = False,
                distinguish_blank: bool = False, keep_object: bool = False) -> DataFrame:
+    """Delivered lines with their verdict; optionally only each date's latest attempt."""
     raw = tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS)
     src = latest_deliveries(raw) if latest_only else raw
     return V.classify(tables.spread(src, "line_id", source=raw), registry(spark, data_dir),
@@ -47,6 +50,7 @@ def classified(spark: SparkSession, data_dir: str, latest_only: bool = False,
 
 
 def classify_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_id, verdict) for every delivered line."""
     return classified(spark, data_dir).select("line_id", "verdict")
 
 
@@ -64,26 +68,32 @@ def check_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_syntax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that are not exactly one well-formed JSON object."""
     return _with_verdict(spark, data_dir, V.JSON_SYNTAX_ERR)
 
 
 def check_event_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects whose event_name is absent, null, not a string or empty."""
     return _with_verdict(spark, data_dir, V.JSON_LACK_EVENT_NAME_ERR)
 
 
 def check_schema_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects whose event_name is no registered event (exact match)."""
     return _with_verdict(spark, data_dir, V.JSON_LACK_SCHEMA_ERR)
 
 
 def check_field_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects of a known event with a different number of keys than its schema."""
     return _with_verdict(spark, data_dir, V.JSON_FIELD_NUM_ERR)
 
 
 def check_field_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects whose last failing field is absent or null."""
     return _with_verdict(spark, data_dir, V.JSON_FIELD_NAME_ERR)
 
 
 def check_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects whose last failing field has a value of the wrong JSON kind."""
     return _with_verdict(spark, data_dir, V.JSON_FIELD_TYP_ERR)
 
 
@@ -94,6 +104,7 @@ def filter_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verdict_counts_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per (log_date, attempt, verdict)."""
     return classified(spark, data_dir).groupBy("log_date", "attempt", "verdict").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -180,6 +191,7 @@ def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact accepted lines and sketch-estimated distinct users per date and event."""
     ok = accepted(spark, data_dir, latest_only=True)
     user = F.try_variant_get(F.try_element_at(V.OBJ, F.lit("user_id")), "$", "string")
     rows = ok.select("log_date", F.col("verdict").alias("event_name"), user.alias("user_id"))

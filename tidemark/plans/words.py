@@ -12,25 +12,30 @@ from tidemark.sources.text import read_lines
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, n) over all chat messages."""
     return words.word_count(tables.chat_lines(spark, data_dir))
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(msg_id, pos, token) for every token of every message."""
     return words.tokenize(tables.chat_lines(spark, data_dir), keep=("msg_id",)).select(
         "msg_id", "pos", "token"
     )
 
 
 def word_count_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(channel, word, n) over all chat messages."""
     return words.word_count(tables.chat_lines(spark, data_dir), by=("channel",))
 
 
 def top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` most frequent words with exact counts and 1-based rank."""
     counts = words.word_count(tables.chat_lines(spark, data_dir))
     return topk.top_n(counts, n, [F.col("n").desc(), F.col("word").asc()]).select("word", "n", "rank")
 
 
 def approx_word_top_k(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words with estimated counts, in bounded memory."""
     toks = tables.chat_lines(spark, data_dir).select(
         F.explode(words.tokens(F.col("text"))).alias("word")
     )

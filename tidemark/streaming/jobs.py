@@ -59,6 +59,7 @@ def classify_lines(lines: DataFrame, registry: Registry, out_dir: str, checkpoin
 
 def verdict_counts(lines: DataFrame, registry: Registry, out_dir: str, checkpoint_dir: str,
                    available_now: bool = True) -> StreamingQuery:
+    """Running line counts per (log_date, attempt, verdict)."""
     counts = V.classify(lines, registry).groupBy("log_date", "attempt", "verdict").agg(
         F.count(F.lit(1)).alias("n"))
     return write_batches(counts, out_dir, checkpoint_dir, available_now)
@@ -80,12 +81,14 @@ PREFIX_COUNTS_SCHEMA = "target_ip string, client_prefix string, n bigint"
 
 
 def per_target(prefix_counts: DataFrame) -> DataFrame:
+    """(target_ip, n_requests, n_prefixes) from current per-prefix counts."""
     return prefix_counts.groupBy("target_ip").agg(
         F.sum("n").cast("bigint").alias("n_requests"), F.count(F.lit(1)).alias("n_prefixes"))
 
 
 def word_counts(chat: DataFrame, out_dir: str, checkpoint_dir: str,
                 available_now: bool = True) -> StreamingQuery:
+    """Running word counts over streamed chat messages."""
     counts = words.word_count(chat)
     return write_batches(counts, out_dir, checkpoint_dir, available_now)
 
