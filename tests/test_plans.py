@@ -44,3 +44,11 @@ def test_sticky_partitions_equal_stored_buckets(spark, data_root):
     assert spark.read.parquet(store_dir).count() == len(stored)
     with pytest.raises(ValueError):
         dns.repartition_sticky(spark, path, n=5, store_dir=store_dir)
+
+
+def test_isolated_branches_scan_the_input_once(spark, data_root):
+    df = dns.skew_isolated_agg(spark, os.path.join(data_root, "sf0.01"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
+    assert "ReusedExchange" in final

@@ -70,13 +70,16 @@ def isolated_agg(pairs: DataFrame, scatter: int = 100, cold_width: int = 3) -> D
     """Cold keys aggregate normally; hot rows are scattered over ``scatter`` parts, counted
     per part, merged into one partition; both results are returned together.
 
-    The filtered input is checkpointed once so that both branches read it, not the
-    raw lines, and the source is scanned a single time.
+    Both branches read one shared partial aggregation (cold rows keep salt 0). The
+    branch flag is an aggregate output, so the split cannot be pushed below the
+    aggregation: the two branches share its exchange, which Spark reuses, and the
+    input is scanned once.
     """
-    shared = checkpoint(pairs.select("req_id", KEY, VALUE, "is_hot"))
-    cold = _final(agg.histogram(shared.where(~F.col("is_hot")), KEY, VALUE), cold_width)
-    hot_rows = salt_keys(shared.where(F.col("is_hot")), scatter)
-    hot = _final(unsalt_keys(salted_counts(hot_rows)), 1)
+    partial = salt_keys(pairs, scatter).groupBy(KEY, "salt", VALUE).agg(
+        F.count(F.lit(1)).alias("n"), F.max("is_hot").alias("_hot")
+    )
+    cold = _final(unsalt_keys(partial.where(~F.col("_hot"))), cold_width)
+    hot = _final(unsalt_keys(partial.where(F.col("_hot"))), 1)
     return cold.unionByName(hot)
 
 
