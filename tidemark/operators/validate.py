@@ -172,6 +172,13 @@ def typed_columns(registry: Registry, event: str, obj: Column | None = None) ->
 
 def typed_from_lines(lines: DataFrame, registry: Registry, event: str, line_col: str = "line",
                      keep: tuple[str, ...] = ()) -> DataFrame:
-    """Type lines already known to be valid ``event`` records (e.g. staged accepted lines)."""
-    df = lines.withColumn(OBJ, F.try_parse_json(F.col(line_col)).try_cast("map<string,variant>"))
-    return df.select(*keep, *typed_columns(registry, event))
+    """Type lines already known to be valid ``event`` records (e.g. staged accepted lines).
+
+    Values are bound by key name under the event's schema with ``from_json``, which
+    reads straight into the typed columns; on validated lines it agrees with
+    :func:`typed_columns` (decimals round half-up, and become null when they do not
+    fit) and is cheaper than building a variant first.
+    """
+    parsed = F.from_json(F.col(line_col), registry.struct(event)).alias("_typed")
+    names = [f.name for f in registry.fields(event)]
+    return lines.select(*keep, parsed).select(*keep, *[F.col(f"_typed.`{n}`").alias(n) for n in names])
