@@ -155,3 +155,16 @@ def test_word_count_sums_to_token_count(spark, data_root):
     counts = words.word_count(spark, path)
     n_tokens = words.tokenize_lines(spark, path).count()
     assert counts.agg(F.sum("n")).collect()[0][0] == n_tokens
+
+
+def test_observing_partial_counts_matches_laying_out_rows(spark):
+    # A made-up key column spread over many input splits, one key much hotter.
+    df = spark.range(0, 20000, numPartitions=9).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("k"), (F.col("id") % 37).cast("string")))
+        .alias("target_ip"))
+    for layout in (lambda d: placement.by_hash(d, 10, "target_ip"),
+                   lambda d: placement.by_key_suffix(d, 4, "target_ip"),
+                   lambda d: placement.per_key(d, "target_ip")):
+        direct = {tuple(r) for r in placement.observe(layout(df), "target_ip").collect()}
+        partial = {tuple(r) for r in placement.observe_layout(df, "target_ip", layout).collect()}
+        assert partial == direct

@@ -52,6 +52,29 @@ def observe(laid_out: DataFrame, key: str) -> DataFrame:
     )
 
 
+def observe_layout(df: DataFrame, key: str, layout) -> DataFrame:
+    """Where the rows of each key land under ``layout``, without moving every row.
+
+    A layout that places by key puts all of a key's rows in one partition; moving a
+    key that holds a third of the data into one task just to look at it is what
+    skewed placement must avoid. Rows are therefore first counted per (key, input
+    split), and those partial counts are laid out by the same function: they land
+    where the rows would, since placement depends only on the key. Returns
+    (key, partition_id, n_rows, n_partitions).
+    """
+    partial = (
+        df.select(key, F.spark_partition_id().alias("_src"))
+        .groupBy(key, "_src")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    seen = layout(partial).select(key, "_n", F.spark_partition_id().alias(PID))
+    return seen.groupBy(key).agg(
+        F.min(PID).alias(PID),
+        F.sum("_n").alias("n_rows"),
+        F.countDistinct(PID).cast("int").alias("n_partitions"),
+    )
+
+
 def dense_index(df: DataFrame, order: list[str], name: str = "idx") -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` without gathering them into one task.
 

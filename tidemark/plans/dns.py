@@ -198,8 +198,9 @@ def salt_keys(spark: SparkSession, data_dir: str, n_salts: int = 99) -> DataFram
 
 def repartition_hash(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Watched lines hashed by target into ``n`` partitions; rows and partitions per target."""
-    laid = placement.by_hash(watched_lines(spark, data_dir).select("target_ip"), n, "target_ip")
-    return placement.observe(laid, "target_ip").select("target_ip", "n_rows", "n_partitions")
+    watched = watched_lines(spark, data_dir).select("target_ip")
+    seen = placement.observe_layout(watched, "target_ip", lambda d: placement.by_hash(d, n, "target_ip"))
+    return seen.select("target_ip", "n_rows", "n_partitions")
 
 
 def repartition_scatter(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -215,14 +216,16 @@ def repartition_scatter(spark: SparkSession, data_dir: str, n: int = 100) -> Dat
 
 def repartition_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched target in its own partition, numbered by key order; observed placement."""
-    laid = placement.per_key(watched_lines(spark, data_dir).select("target_ip"), "target_ip")
-    return placement.observe(laid, "target_ip").select("target_ip", "partition_id", "n_rows")
+    watched = watched_lines(spark, data_dir).select("target_ip")
+    seen = placement.observe_layout(watched, "target_ip", lambda d: placement.per_key(d, "target_ip"))
+    return seen.select("target_ip", "partition_id", "n_rows")
 
 
 def repartition_key_suffix(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Lines placed by the target's last digit mod ``n``; observed placement per key."""
-    laid = placement.by_key_suffix(keyed_lines(spark, data_dir).select("target_ip"), n, "target_ip")
-    return placement.observe(laid, "target_ip").select("target_ip", "partition_id", "n_rows")
+    keyed = keyed_lines(spark, data_dir).select("target_ip")
+    seen = placement.observe_layout(keyed, "target_ip", lambda d: placement.by_key_suffix(d, n, "target_ip"))
+    return seen.select("target_ip", "partition_id", "n_rows")
 
 
 def repartition_sticky(spark: SparkSession, data_dir: str, n: int | None = None,
@@ -232,8 +235,12 @@ def repartition_sticky(spark: SparkSession, data_dir: str, n: int | None = None,
     watched = watched_lines(spark, data_dir).select("target_ip")
     buckets = store.assign(watched, "target_ip", n)
     n_buckets = store.n_buckets(n)
-    laid = placement.by_column(watched.join(buckets, "target_ip"), n_buckets, "bucket")
-    return placement.observe(laid, "target_ip").select("target_ip", "partition_id", "n_rows")
+
+    def layout(rows: DataFrame) -> DataFrame:
+        return placement.by_column(rows.join(buckets, "target_ip"), n_buckets, "bucket")
+
+    seen = placement.observe_layout(watched, "target_ip", layout)
+    return seen.select("target_ip", "partition_id", "n_rows")
 
 
 def sticky_placement_over_days(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
