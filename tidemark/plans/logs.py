@@ -30,14 +30,30 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.spread(tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS), "line_id")
 
 
-def latest_deliveries(all_lines: DataFrame) -> DataFrame:
+# Deliveries are one per date and redelivery: bounded by the calendar, not the data.
+MAX_DELIVERY_DATES = 1_000_000
+
+
+def latest_attempts(all_lines: DataFrame) -> dict[str, int]:
+    """Highest attempt per log date (one small aggregation, read under a row cap)."""
+    from tidemark.session import bounded_rows
+
+    rows = bounded_rows(all_lines.groupBy("log_date").agg(F.max("attempt").alias("a")),
+                        MAX_DELIVERY_DATES, "delivery dates")
+    return {r["log_date"]: int(r["a"]) for r in rows if r["log_date"] is not None}
+
+
+def latest_deliveries(all_lines: DataFrame, latest: dict[str, int] | None = None) -> DataFrame:
     """The lines of each date's highest attempt.
 
-    The per-date maximum is a one-row-per-date aggregate joined back to the lines;
-    the adaptive planner broadcasts it after measuring its size.
+    The (date, attempt) pairs to keep are a literal set, so this is a filter, not a
+    join: no shuffle by date, whatever the broadcast settings, and no date's lines
+    ever meet in one task.
     """
-    latest = all_lines.groupBy("log_date").agg(F.max("attempt").alias("_latest"))
-    return all_lines.join(latest, "log_date").where(F.col("attempt") == F.col("_latest")).drop("_latest")
+    latest = latest_attempts(all_lines) if latest is None else latest
+    keep = [f"{d}\t{a}" for d, a in sorted(latest.items())]
+    pair = F.concat_ws("\t", F.col("log_date"), F.col("attempt").cast("string"))
+    return all_lines.where(pair.isin(keep))
 
 
 def classified(spark: SparkSession, data_dir: str, latest_only: bool = False,

@@ -31,8 +31,7 @@ def typed_deliveries(spark: SparkSession, data_dir: str, event: str = EVENT) ->
 def _latest(typed: DataFrame, all_lines: DataFrame) -> DataFrame:
     """Rows of each date's highest attempt, judged over all delivered lines (a later
     attempt without any row of this event still replaces the earlier one)."""
-    latest = all_lines.groupBy("log_date").agg(F.max("attempt").alias("attempt"))
-    return typed.join(latest, ["log_date", "attempt"])
+    return logs.latest_deliveries(typed, logs.latest_attempts(all_lines))
 
 
 def _dates(df: DataFrame) -> list[str]:
