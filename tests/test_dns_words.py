@@ -168,3 +168,12 @@ def test_observing_partial_counts_matches_laying_out_rows(spark):
         direct = {tuple(r) for r in placement.observe(layout(df), "target_ip").collect()}
         partial = {tuple(r) for r in placement.observe_layout(df, "target_ip", layout).collect()}
         assert partial == direct
+
+
+@pytest.mark.parametrize("line", ["1.2.3.4,x", "localhost,x,x,203.0.113.185"])
+def test_strict_mode_fails_on_malformed_lines(spark, line):
+    dns_rows = spark.createDataFrame([(1, "d", line)], "req_id long, log_date string, line string")
+    watch = spark.createDataFrame([("203.0.113.185", True)], "target_ip string, is_hot boolean")
+    assert dns_ops.watched_pairs(dns_rows, watch).count() == 0
+    with pytest.raises(Exception):
+        dns_ops.watched_pairs(dns_rows, watch, strict=True).collect()

@@ -13,17 +13,23 @@ from tidemark.session import fits_driver
 MAX_INLINE_WATCHLIST = 10_000
 
 
-def parse_lines(dns: DataFrame, keep: tuple[str, ...] = ("req_id", "log_date")) -> DataFrame:
+def parse_lines(dns: DataFrame, keep: tuple[str, ...] = ("req_id", "log_date"),
+                strict: bool = False) -> DataFrame:
     """Take the client (field 0) and target (field 3) from raw comma-separated lines.
 
     ``target_ip`` is null when the line has fewer than 4 fields; ``n_fields`` counts
-    fields with trailing empty ones dropped.
+    fields with trailing empty ones dropped. With ``strict`` a short line fails the
+    job instead.
     """
     parts = net.fields(F.col("line"))
     split = dns.select(*keep, "line", parts.alias("_parts"))
+    short = F.lit(None).cast("string")
+    if strict:
+        short = F.raise_error(F.concat(F.lit("DNS line has fewer than 4 fields: "), F.col("line")))
     fields = F.struct(
         net.field(F.col("_parts"), 0).alias("client_ip"),
-        F.when(net.has_fields(F.col("_parts"), 4), net.field(F.col("_parts"), 3)).alias("target_ip"),
+        F.when(net.has_fields(F.col("_parts"), 4), net.field(F.col("_parts"), 3))
+        .otherwise(short).alias("target_ip"),
         F.size("_parts").alias("n_fields"),
     )
     # The fields come out of a one-row generator, so a filter on them (the watch
@@ -49,16 +55,22 @@ def keep_watched(parsed: DataFrame, watchlist: DataFrame) -> DataFrame:
     return parsed.join(flags, "target_ip")
 
 
-def with_prefix(watched: DataFrame) -> DataFrame:
-    """Add the client's /24 prefix and drop lines whose client holds no '.'."""
-    return watched.withColumn("client_prefix", net.ip_prefix(F.col("client_ip"))).where(
-        F.col("client_prefix").isNotNull()
-    )
+def with_prefix(watched: DataFrame, strict: bool = False) -> DataFrame:
+    """Add the client's /24 prefix and drop lines whose client holds no '.'; with
+    ``strict`` such a line fails the job instead."""
+    prefix = net.ip_prefix(F.col("client_ip"))
+    if strict:
+        prefix = F.coalesce(prefix, F.raise_error(F.concat(F.lit("client without '.': "), F.col("client_ip"))))
+    return watched.withColumn("client_prefix", prefix).where(F.col("client_prefix").isNotNull())
+
 
+def watched_pairs(dns: DataFrame, watchlist: DataFrame, strict: bool = False) -> DataFrame:
+    """(req_id, log_date, target_ip, client_prefix, is_hot) for every usable watched line.
 
-def watched_pairs(dns: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """(req_id, log_date, target_ip, client_prefix, is_hot) for every usable watched line."""
-    pairs = with_prefix(keep_watched(parse_lines(dns), watchlist))
+    With ``strict`` a short line or a watched line whose client has no '.' fails
+    the job rather than being skipped.
+    """
+    pairs = with_prefix(keep_watched(parse_lines(dns, strict=strict), watchlist), strict=strict)
     return pairs.select("req_id", "log_date", "target_ip", "client_prefix", "is_hot")
 
 
