@@ -177,3 +177,24 @@ def test_strict_mode_fails_on_malformed_lines(spark, line):
     assert dns_ops.watched_pairs(dns_rows, watch).count() == 0
     with pytest.raises(Exception):
         dns_ops.watched_pairs(dns_rows, watch, strict=True).collect()
+
+
+def test_merge_histograms_accepts_maps_and_rows(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    daily = dns.daily_histograms(spark, path)
+    exact = {tuple(r) for r in dns.histogram_by_key(spark, path).collect()}
+    from_rows = agg.merge_histograms(daily.drop("log_date"))
+    maps = daily.groupBy("log_date", "target_ip").agg(
+        F.map_from_entries(F.collect_list(F.struct("client_prefix", "n"))).alias("hist"))
+    from_maps = agg.merge_histograms(maps.drop("log_date"))
+    assert {tuple(r) for r in from_rows.collect()} == exact
+    assert {tuple(r) for r in from_maps.collect()} == exact
+
+
+def test_sticky_bucket_balance_adds_up(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    rows = dns.sticky_bucket_balance(spark, path).collect()
+    watched = dns.watched_lines(spark, path).count()
+    assert sum(r.n_rows for r in rows) == watched
+    assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
+    assert sum(r.n_targets for r in rows) == dns.watched_lines(spark, path).select("target_ip").distinct().count()

@@ -253,3 +253,15 @@ def sticky_placement_over_days(spark: SparkSession, data_dir: str, store_dir: st
     for day in dates:
         store.assign(daily_keys.where(F.col("log_date") == day), "target_ip")
     return store.read().select("key", "seq", "bucket")
+
+
+def sticky_bucket_balance(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Per bucket of the sticky placement of watched targets: how many targets and lines
+    it holds and its share of all lines, to see when the stored map has drifted out of
+    balance (a bucket holding a hot target next to others)."""
+    placed = repartition_sticky(spark, data_dir, store_dir=store_dir)
+    per_bucket = placed.groupBy(F.col("partition_id").alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n_targets"), F.sum("n_rows").alias("n_rows"))
+    total = per_bucket.agg(F.sum("n_rows").alias("_total"))
+    return per_bucket.crossJoin(F.broadcast(total)).select(
+        "bucket", "n_targets", "n_rows", (F.col("n_rows") / F.col("_total")).alias("share"))
