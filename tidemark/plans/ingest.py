@@ -25,7 +25,7 @@ import logging
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +65,16 @@ class LoadError(RuntimeError):
 
 @dataclass
 class Warehouse:
-    """Where one ingestion deployment keeps its staging area, tables and ledger."""
+    """Where one ingestion deployment keeps its staging area, tables and ledger.
+
+    ``fresh`` marks a warehouse whose folder was made in this run: its tables have
+    no earlier partitions to adopt.
+    """
 
     root: str
     database: str
+    fresh: bool = False
+    _tables: dict = field(default_factory=dict, repr=False)
 
     @property
     def staging(self) -> str:
@@ -79,14 +85,20 @@ class Warehouse:
         return f"{self.root}/ledger"
 
     def tables(self, spark: SparkSession, registry: Registry) -> EventTables:
-        return EventTables(spark, registry, self.database, f"{self.root}/tables")
+        """The warehouse's event tables (one handle per registry, kept for reuse)."""
+        key = id(registry)
+        if key not in self._tables:
+            self._tables[key] = (registry, EventTables(spark, registry, self.database, f"{self.root}/tables",
+                                                       adopt_existing=not self.fresh))
+        return self._tables[key][1]
 
 
 def new_warehouse(spark: SparkSession, root: str | None = None, database: str | None = None) -> Warehouse:
     """A warehouse under ``root`` (a fresh folder below the checkpoint root when None)."""
+    fresh = root is None
     root = (root or fresh_dir(spark, "warehouse")).rstrip("/")
     database = database or "tidemark_" + root.rsplit("-", 1)[-1].replace("/", "_")
-    return Warehouse(root, database)
+    return Warehouse(root, database, fresh=fresh)
 
 
 def delivery(all_lines: DataFrame, date: str, attempt: int | None = None) -> tuple[DataFrame, int]:

@@ -23,12 +23,16 @@ class EventTables:
     """The six (or however many are registered) event tables of one database."""
 
     def __init__(self, spark: SparkSession, registry: Registry, database: str, location: str,
-                 prefix: str = ""):
+                 prefix: str = "", adopt_existing: bool = True):
+        """``adopt_existing=False`` declares that nothing was written at ``location``
+        before (a location made in this run), so there are no partitions to recover."""
         self.spark = spark
         self.registry = registry
         self.database = database
         self.location = location.rstrip("/")
         self.prefix = prefix
+        self.adopt_existing = adopt_existing
+        self._database_ready = False
 
     def name(self, event: str) -> str:
         return f"`{self.database}`.`{self.prefix}{event}`"
@@ -42,16 +46,22 @@ class EventTables:
         A table folder left by an earlier session is adopted with its partitions.
         """
         table = self.name(event)
-        if self.exists(event):
+        if self._database_ready and self.exists(event):
             return table
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}/_db'"
-        )
+        if not self._database_ready:
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}/_db'"
+            )
+            self._database_ready = True
+            if self.exists(event):
+                return table
         cols = ", ".join(f"`{f.name}` {f.sql_type}" for f in self.registry.fields(event))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({cols}, part_dt string) USING parquet "
             f"PARTITIONED BY (part_dt) LOCATION '{self.location}/{self.prefix}{event}'"
         )
+        if not self.adopt_existing:
+            return table
         try:
             self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
         except Exception as exc:
