@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators import validate as V
 from tidemark.plans import dns, logs, words

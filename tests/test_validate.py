@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.reference_validator import verdict as reference_verdict
 from tidemark.operators import validate as V
