@@ -16,6 +16,7 @@ from tidemark.llm import (
     latent_leaks,
     license_rules,
     quality_rules,
+    repeated_passages,
     secret_scan,
     sentencepiece_codec,
     simhash_dedup,
@@ -116,3 +117,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = latent_leaks.read_benchmark(read(spark, data_dir, "benchmark"))
     found = latent_leaks.find_leaks(read(spark, data_dir, "documents"), bench)
     return found.withColumn("item", F.col("item").cast("long")).withColumnRenamed("item", "item_id")
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_words, n_removed, kept_sha256): what is left of each document without the
+    passages that an earlier one holds."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
