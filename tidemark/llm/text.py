@@ -7,6 +7,11 @@ from collections.abc import Callable, Hashable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint
+
+# A side of a join with at most so many short rows is sent to every executor.
+SMALL_ROWS = 100_000
+
 # Characters that separate words. ``bytes.split()`` splits at exactly these.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,3 +60,12 @@ def add_fields(df: DataFrame, result: Column, names: list[str]) -> DataFrame:
     return df.select(*kept, result.alias(whole)).select(
         *kept, *(F.col(whole)[n].alias(n) for n in names)
     )
+
+
+def sent_out_if_small(df: DataFrame) -> DataFrame:
+    """``df``, checkpointed, and marked for a broadcast join if it has few rows.
+
+    For short rows only. A larger table is joined by a shuffle; the result is the same.
+    """
+    kept = checkpoint(df)
+    return F.broadcast(kept) if kept.count() <= SMALL_ROWS else kept

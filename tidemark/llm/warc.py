@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import column
+from tidemark.llm.text import column, sent_out_if_small
+from tidemark.session import checkpoint
 
 MAGIC = "WARC/1.0\r\n"
 END = "\r\n\r\n"
@@ -54,7 +55,7 @@ def write_archives(df: DataFrame, folder: str, key: str, uri: str, payload: str,
         .groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n"))
         .where("n > 1").drop("n")
     )
-    rows = rows.join(firsts, "digest", "left")
+    rows = rows.join(sent_out_if_small(firsts), "digest", "left")
     revisit = F.coalesce((F.col("key") != F.col("first")) & (F.octet_length("body") >= min_revisit_bytes), F.lit(False))
     name = lambda c: F.concat(F.lit("<urn:record:"), F.col(c).cast("string"), F.lit(">"))
     held = F.when(revisit, F.lit(b"")).otherwise(F.col("body"))
@@ -129,20 +130,22 @@ def read_archives(spark: SparkSession, folder: str,
     fields = ["file", "start", "head", "length", *HEADERS]
     before = F.sum(F.col("size") + len(MAGIC)).over(in_file) - F.col("size") - 2 * len(MAGIC)
 
-    def placed(columns: dict[str, Column]) -> DataFrame:
+    def placed(columns: dict[str, Column], lines: DataFrame = lines) -> DataFrame:
         rows = lines.select("file", "block", "row", "size", "head", "length", *HEADERS,
                             *(c.alias(n) for n, c in columns.items()))
         return rows.withColumn("start", before).where("start >= 0")
 
     successor = F.col("start") + len(MAGIC) + F.col("head") + F.col("length") + 2 * len(END)
-    chained = (
+    chained = checkpoint(
         placed({}).select("file", "start", F.coalesce(successor, F.lit(-1)).alias("successor"))
         .groupBy("file").applyInPandas(_chain, "file string, start long, record long, chunks long")
     )
     whole = placed(derived).join(chained.where("chunks = 1"), ["file", "start"]).select(*HEADERS, *derived)
-    # A payload that holds the magic was cut there: put its chunks together again.
+    # A payload that holds the magic was cut there: put its chunks together again. Only
+    # files with such payloads have their contents shuffled.
+    files = sent_out_if_small(chained.where("chunks > 1").select("file").distinct())
     cut = (
-        placed({"value": F.col("value").cast("binary")}).join(chained.where("chunks > 1"), ["file", "start"])
+        placed({"value": F.col("value").cast("binary")}, lines.join(files, "file", "left_semi")).join(chained.where("chunks > 1"), ["file", "start"])
         .groupBy("file", "record")
         .agg(F.sort_array(F.collect_list(F.struct("start", "value"))).alias("parts"),
              *(F.min_by(c, "start").alias(c) for c in fields[2:]))
