@@ -17,6 +17,7 @@ from tidemark.llm import (
     simhash_dedup,
 )
 from tidemark.llm.queries import piece_file, read
+from tidemark.llm.text import sent_out_if_small
 from tidemark.session import fresh_dir
 
 
@@ -28,13 +29,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
     groups = simhash_dedup.group_near_duplicates(docs)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = sent_out_if_small(groups.where("doc_id > component_id").select("doc_id").distinct())
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items, word for word or paraphrased."""
     bench = latent_leaks.read_benchmark(read(spark, data_dir, "benchmark"))
-    leaks = latent_leaks.find_leaks(docs, bench).select("doc_id").distinct()
+    leaks = sent_out_if_small(latent_leaks.find_leaks(docs, bench).select("doc_id").distinct())
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 

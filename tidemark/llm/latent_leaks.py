@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import column, split_words
+from tidemark.llm.text import Memo, column, split_words
 from tidemark.session import bounded_rows, checkpoint
 
 MAX_ITEMS = 20_000
@@ -35,9 +35,13 @@ PARAPHRASE_SHARE = 0.5
 ANSWER_WORDS = 4
 
 
+def normal_word(word: bytes) -> bytes:
+    """A word with A-Z lower-cased and without punctuation around it."""
+    return word.lower().strip(b".,;:!?\"'()[]")
+
+
 def normal_words(text: str | None) -> list[bytes]:
-    """Words with A-Z lower-cased and without punctuation around them."""
-    return [w.lower().strip(b".,;:!?\"'()[]") for w in split_words(text)]
+    return [normal_word(w) for w in split_words(text)]
 
 
 @dataclass
@@ -74,15 +78,17 @@ def find_terms(df: DataFrame, terms: dict[bytes, int], text: str, key: str) -> D
     """(key, places, terms): the benchmark's terms in each text, with their word positions."""
 
     @F.pandas_udf("places array<int>, terms array<int>")
-    def find(texts: pd.Series) -> pd.DataFrame:
-        places, found = [], []
-        for value in texts:
-            numbers = [terms.get(w, -1) for w in normal_words(value)]
-            codes = np.array(numbers, np.int32)
-            at = np.flatnonzero(codes >= 0).astype(np.int32)
-            places.append(at)
-            found.append(codes[at])
-        return pd.DataFrame({"places": places, "terms": found})
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        number = Memo(lambda word: terms.get(normal_word(word), -1))
+        for texts in batches:
+            places, found = [], []
+            for value in texts:
+                words = split_words(value)
+                codes = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+                at = np.flatnonzero(codes >= 0).astype(np.int32)
+                places.append(at)
+                found.append(codes[at])
+            yield pd.DataFrame({"places": places, "terms": found})
 
     return df.select(column(key).alias("key"), find(column(text)).alias("hit")).select("key", "hit.*")
 
