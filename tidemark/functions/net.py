@@ -13,7 +13,7 @@ def fields(line: Column) -> Column:
     line's trailing commas are removed before splitting. A line without commas is
     one field, so the empty line gives ``['']``.
     """
-    trimmed = F.when(line.endswith(","), F.regexp_replace(line, r",+\z", "")).otherwise(line)
+    trimmed = F.rtrim(line, F.lit(","))
     return F.split(trimmed, ",", -1)
 
 

@@ -14,6 +14,6 @@ def tokens(text: Column) -> Column:
     inner ones count as ''. Tabs, U+00A0 and U+3000 do not split. Case, punctuation
     and Unicode are kept as they are.
     """
-    trimmed = F.regexp_replace(text, r" +\z", "")
+    trimmed = F.rtrim(text)
     only_spaces = (text != "") & (trimmed == "")
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))

@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import net
-from tidemark.session import fits_driver
-
-# Up to this many watched targets are inlined into the plan as a literal set (a hash
-# lookup per row, no shuffle); a longer list is joined like any other table.
-MAX_INLINE_WATCHLIST = 10_000
 
 
 def parse_lines(dns: DataFrame, keep: tuple[str, ...] = ("req_id", "log_date"),
@@ -43,16 +38,8 @@ def keep_watched(parsed: DataFrame, watchlist: DataFrame) -> DataFrame:
     Near misses (' 198.51.100.23', '198.51.100.230') are dropped: the comparison is
     on the unchanged field.
     """
-    targets = watchlist.select("target_ip", "is_hot")
-    rows = fits_driver(targets, MAX_INLINE_WATCHLIST)
-    if rows is not None:
-        watched = sorted({r["target_ip"] for r in rows if r["target_ip"] is not None})
-        hot = sorted({r["target_ip"] for r in rows if r["is_hot"] and r["target_ip"] is not None})
-        return parsed.where(F.col("target_ip").isin(watched)).withColumn(
-            "is_hot", F.col("target_ip").isin(hot)
-        )
-    flags = targets.groupBy("target_ip").agg(F.max(F.coalesce("is_hot", F.lit(False))).alias("is_hot"))
-    return parsed.join(flags, "target_ip")
+    flags = watchlist.groupBy("target_ip").agg(F.max(F.coalesce("is_hot", F.lit(False))).alias("is_hot"))
+    return parsed.join(flags, "target_ip").select(*parsed.columns, flags["is_hot"])
 
 
 def with_prefix(watched: DataFrame, strict: bool = False) -> DataFrame:

@@ -19,8 +19,13 @@ TRACKED_ITEMS = 10_000
 
 
 def approx_distinct(col: str | Column, lg_nom_entries: int = THETA_LG_NOM_ENTRIES) -> Column:
-    """Estimated number of distinct non-null values, as a double."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_nom_entries)).cast("double")
+    """Estimated number of distinct non-null values, as a double.
+
+    The sketch passes over empty strings, so every value gets a character in front.
+    """
+    value = F.col(col) if isinstance(col, str) else col
+    marked = F.concat(F.lit("="), value.cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(marked, lg_nom_entries)).cast("double")
 
 
 def top_items(df: DataFrame, item: str, k: int, tracked: int = TRACKED_ITEMS) -> DataFrame:

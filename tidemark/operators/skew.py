@@ -50,10 +50,13 @@ def unsalt_keys(partials: DataFrame) -> DataFrame:
 
 
 def _final(hist: DataFrame, width: int | None) -> DataFrame:
-    """Per-key totals; with ``width`` the final merge runs in exactly that many partitions."""
-    if width is not None:
-        hist = hist.repartition(width, KEY)
-    return agg.distinct_count(hist, KEY)
+    """Per-key totals, laid out in ``width`` partitions if given.
+
+    Each task sums up its part of a key before anything is dealt by key, so a hot key
+    sends one row per task, not all its values.
+    """
+    totals = agg.distinct_count(hist, KEY)
+    return totals if width is None else totals.repartition(width, KEY)
 
 
 def plain_agg(pairs: DataFrame, width: int = 4) -> DataFrame:
@@ -62,8 +65,8 @@ def plain_agg(pairs: DataFrame, width: int = 4) -> DataFrame:
 
 
 def widened_agg(pairs: DataFrame, width: int = 12) -> DataFrame:
-    """The plain plan with a wider final shuffle."""
-    return _final(agg.histogram(pairs, KEY, VALUE), width)
+    """The hot key's values spread over ``width`` partitions, summed there and then merged."""
+    return _final(agg.histogram(pairs, KEY, VALUE).repartition(width, KEY, VALUE), width)
 
 
 def isolated_agg(pairs: DataFrame, scatter: int = 100, cold_width: int = 3) -> DataFrame:

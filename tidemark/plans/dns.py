@@ -14,6 +14,7 @@ from tidemark.operators import aggregate as agg
 from tidemark.operators import dns, placement, sketches, skew, topk
 from tidemark.session import checkpoint, fresh_dir
 from tidemark.sources import tables
+from tidemark.sources.text import read_lines
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +93,24 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.distinct_keys(watched_prefix_pairs(spark, data_dir))
 
 
+def prefix_count_files(spark: SparkSession, folder: str, watchlist: DataFrame) -> DataFrame:
+    """(target_ip, n_requests, n_prefixes) per watched target, from a folder of log files."""
+    lines = read_lines(spark, folder, line_sep=None).select(
+        F.monotonically_increasing_id().alias("req_id"), F.lit("").alias("log_date"), "line")
+    return agg.distinct_count(agg.histogram(dns.watched_pairs(lines, watchlist)))
+
+
+def new_prefixes_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date and watched target: distinct client prefixes, and how many of them no earlier
+    date has, to notice a target that strangers start to contact."""
+    pairs = watched_prefix_pairs(spark, data_dir).select("log_date", "target_ip", "client_prefix").distinct()
+    first = pairs.groupBy("target_ip", "client_prefix").agg(F.min("log_date").alias("log_date"))
+    new = first.groupBy("log_date", "target_ip").agg(F.count(F.lit(1)).alias("n_new_prefixes"))
+    every = pairs.groupBy("log_date", "target_ip").agg(F.count(F.lit(1)).alias("n_prefixes"))
+    return every.join(new, ["log_date", "target_ip"], "left").select(
+        "log_date", "target_ip", "n_prefixes", F.coalesce("n_new_prefixes", F.lit(0)).cast("bigint").alias("n_new_prefixes"))
+
+
 def dns_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date and reason, lines the prefix jobs cannot use."""
     reasons = dns.malformed_reason(parsed_lines(spark, data_dir)).where(F.col("reason").isNotNull())

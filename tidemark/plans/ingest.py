@@ -21,8 +21,10 @@ deliveries.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -34,17 +36,15 @@ from pyspark.sql import types as T
 from tidemark.operators import validate as V
 from tidemark.operators.registry import Registry
 from tidemark.plans import logs
-from tidemark.session import bounded_rows, fresh_dir
+from tidemark.session import fresh_dir, remove_dir
 from tidemark.sinks import staging
 from tidemark.sinks.staging import check_date
 from tidemark.sinks.tables import EventTables
 from tidemark.sources import tables
+from tidemark.sources.text import read_lines
 
 log = logging.getLogger(__name__)
 
-# Deliveries are (date, attempt) pairs: one per day and redelivery, never per line.
-MAX_DELIVERIES = 1_000_000
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("part_dt", T.StringType()),
     T.StructField("verdict", T.StringType()),
@@ -94,10 +94,14 @@ class Warehouse:
 
 
 def new_warehouse(spark: SparkSession, root: str | None = None, database: str | None = None) -> Warehouse:
-    """A warehouse under ``root`` (a fresh folder below the checkpoint root when None)."""
+    """A warehouse under ``root`` (a fresh folder below the checkpoint root when None).
+
+    Unless named, its database is called after a hash of the whole root, so no two
+    warehouses share one.
+    """
     fresh = root is None
     root = (root or fresh_dir(spark, "warehouse")).rstrip("/")
-    database = database or "tidemark_" + root.rsplit("-", 1)[-1].replace("/", "_")
+    database = database or "tidemark_" + hashlib.sha256(root.encode()).hexdigest()[:20]
     return Warehouse(root, database, fresh=fresh)
 
 
@@ -111,25 +115,17 @@ def delivery(all_lines: DataFrame, date: str, attempt: int | None = None) -> tup
     return of_date.where(F.col("attempt") == attempt), attempt
 
 
-def stage_delivery(lines: DataFrame, registry: Registry, wh: Warehouse, date: str,
-                   source: DataFrame | None = None) -> dict[str, int]:
+def stage_delivery(lines: DataFrame, registry: Registry, wh: Warehouse, date: str) -> dict[str, int]:
     """Classify and stage one delivery; return the staged line count per verdict.
 
     The counts are read back from the staged folder (only its partition column, so
     only file metadata is read). Counting while writing would be cheaper but is not
     safe: a stage re-run after a lost executor would count its lines again.
-    ``source`` is the table scan the delivery was filtered from (used to judge
-    whether the input needs spreading over more tasks).
     """
-    check_date(date)
-    width = tables.spread_width(lines, source)
-    spread = lines.repartition(width, "line_id") if width else lines
-    writers = width or (source if source is not None else lines).rdd.getNumPartitions()
-    classified = V.classify(spread, registry)
-    staging.stage_date(classified, wh.staging, date, rebalance=writers > 1)
+    staging.stage_date(V.classify(lines, registry), wh.staging, date)
     staged = staging.read_staged(lines.sparkSession, f"{wh.staging}/part_dt={date}")
-    rows = bounded_rows(staged.groupBy("verdict").count(), 10_000, "verdict counts")
-    return {r["verdict"]: int(r["count"]) for r in rows}
+    # One row for each event and error code.
+    return {r["verdict"]: int(r["count"]) for r in staged.groupBy("verdict").count().collect()}
 
 
 def load_event(spark: SparkSession, registry: Registry, wh: Warehouse, event: str, date: str,
@@ -192,9 +188,15 @@ def load_fan_out(spark: SparkSession, registry: Registry, wh: Warehouse, date: s
 def daily_load(spark: SparkSession, all_lines: DataFrame, registry: Registry, wh: Warehouse,
                date: str, attempt: int | None = None) -> list[tuple]:
     """Run the daily load of one delivery; return the report rows (raises LoadError)."""
+    lines, attempt = delivery(all_lines, date, attempt)
+    return load_lines(spark, lines, registry, wh, date)
+
+
+def load_lines(spark: SparkSession, lines: DataFrame, registry: Registry, wh: Warehouse,
+               date: str) -> list[tuple]:
+    """Stage, quarantine and load ``lines`` (line_id, line) as the delivery of ``date``."""
     check_date(date)
     V.check_registry(registry)
-    lines, attempt = delivery(all_lines, date, attempt)
     counts = stage_delivery(lines, registry, wh, date)
     failures = load_fan_out(spark, registry, wh, date, counts)
     report = [(date, e, counts.get(e, 0), True) for e in registry.names]
@@ -225,10 +227,8 @@ def earliest_date(all_lines: DataFrame) -> str:
 
 
 def deliveries(all_lines: DataFrame) -> list[tuple[str, int]]:
-    """All (log_date, attempt) deliveries in ascending order."""
-    rows = bounded_rows(
-        all_lines.select("log_date", "attempt").distinct(), MAX_DELIVERIES, "deliveries"
-    )
+    """All (log_date, attempt) deliveries in ascending order: one per day and redelivery."""
+    rows = all_lines.select("log_date", "attempt").distinct().collect()
     return sorted((r["log_date"], int(r["attempt"])) for r in rows)
 
 
@@ -245,10 +245,7 @@ def finished(spark: SparkSession, wh: Warehouse) -> set[tuple[str, int]]:
         spark.read.schema(LEDGER_SCHEMA).parquet(wh.ledger).schema
     except AnalysisException:
         return set()
-    rows = bounded_rows(
-        spark.read.schema(LEDGER_SCHEMA).parquet(wh.ledger).select("log_date", "attempt").distinct(),
-        MAX_DELIVERIES, "ledger",
-    )
+    rows = spark.read.schema(LEDGER_SCHEMA).parquet(wh.ledger).select("log_date", "attempt").distinct().collect()
     return {(r["log_date"], int(r["attempt"])) for r in rows}
 
 
@@ -263,26 +260,21 @@ def record_finished(spark: SparkSession, wh: Warehouse, date: str, attempt: int)
 LANDED_SCHEMA = "line_id bigint, line string, log_date string, attempt int"
 
 
-def land_deliveries(spark: SparkSession, all_lines: DataFrame, wh: Warehouse) -> DataFrame:
-    """Write the raw lines once into ``landing/log_date=D/attempt=A`` and read them back.
+def land_deliveries(all_lines: DataFrame, todo: list[tuple[str, int]], path: str) -> DataFrame:
+    """Write the lines of the deliveries ``todo`` once into ``path``, by date and attempt.
 
     A backfill then reads each delivery's own folder (partition pruning) instead of
-    filtering the whole input once per delivery. A landing left complete by an
-    earlier, stopped run is reused; an incomplete one is rewritten.
+    filtering the whole input once per delivery.
     """
-    from pyspark.errors import AnalysisException
-
-    path = f"{wh.root}/landing"
-    try:
-        spark.read.text(f"{path}/_SUCCESS").schema
-    except AnalysisException:
-        (
-            all_lines.select("line_id", "line", "log_date", "attempt")
-            .hint("rebalance", "log_date", "attempt")
-            .write.mode("overwrite")
-            .partitionBy("log_date", "attempt")
-            .parquet(path)
-        )
+    spark = all_lines.sparkSession
+    wanted = F.broadcast(spark.createDataFrame(todo, "log_date string, attempt int"))
+    (
+        all_lines.select("line_id", "line", "log_date", "attempt")
+        .join(wanted, ["log_date", "attempt"], "left_semi")
+        .hint("rebalance", "log_date", "attempt")
+        .write.partitionBy("log_date", "attempt")
+        .parquet(path)
+    )
     return spark.read.schema(LANDED_SCHEMA).parquet(path)
 
 
@@ -290,26 +282,50 @@ def backfill(spark: SparkSession, all_lines: DataFrame, registry: Registry, wh:
              on_step: Callable[[str, str, int], None] | None = None) -> None:
     """Load every delivery in (date, attempt) order, skipping those the ledger lists.
 
+    Each run lands just the deliveries that are still to do, in a folder of its own that
+    it removes at the end, so what arrived since an earlier run is never missed.
     ``on_step(step, date, attempt)`` is called after staging and after the loads of
     each delivery, before it is recorded as finished (for progress reporting).
     """
     done = finished(spark, wh)
-    todo = [d for d in deliveries(all_lines) if d not in done]
+    todo = [(check_date(date), attempt) for date, attempt in deliveries(all_lines) if (date, attempt) not in done]
     if not todo:
         return
-    landed = land_deliveries(spark, all_lines, wh)
-    for date, attempt in todo:
-        lines = landed.where((F.col("log_date") == check_date(date)) & (F.col("attempt") == attempt))
-        counts = stage_delivery(lines, registry, wh, date)
-        if on_step:
-            on_step("staged", date, attempt)
-        failures = load_fan_out(spark, registry, wh, date, counts)
-        if failures:
-            report = [(date, e, counts.get(e, 0), True) for e in registry.names]
-            raise LoadError(failures, report)
-        if on_step:
-            on_step("loaded", date, attempt)
-        record_finished(spark, wh, date, attempt)
+    landing = f"{wh.root}/landing-{uuid.uuid4().hex}"
+    try:
+        landed = land_deliveries(all_lines, todo, landing)
+        for date, attempt in todo:
+            lines = landed.where((F.col("log_date") == date) & (F.col("attempt") == attempt))
+            counts = stage_delivery(lines, registry, wh, date)
+            if on_step:
+                on_step("staged", date, attempt)
+            failures = load_fan_out(spark, registry, wh, date, counts)
+            if failures:
+                report = [(date, e, counts.get(e, 0), True) for e in registry.names]
+                raise LoadError(failures, report)
+            if on_step:
+                on_step("loaded", date, attempt)
+            record_finished(spark, wh, date, attempt)
+    finally:
+        remove_dir(spark, landing)
+
+
+def ingest_log_folder(spark: SparkSession, folder: str, date: str, registry: Registry,
+                      wh: Warehouse) -> list[tuple]:
+    """The daily load of a folder of log files: every line below it is delivered for ``date``."""
+    check_date(date)
+    lines = read_lines(spark, folder, line_sep=None).withColumn("line_id", F.monotonically_increasing_id())
+    return load_lines(spark, lines, registry, wh, date)
+
+
+def stored_counts(spark: SparkSession, registry: Registry, wh: Warehouse) -> DataFrame:
+    """(part_dt, verdict, n, loaded): rows in each event table's partitions and quarantined
+    lines by date and error code."""
+    loaded = table_summary(spark, registry, wh).select(
+        "part_dt", F.col("event_name").alias("verdict"), F.col("n_rows").alias("n"), F.lit(True).alias("loaded"))
+    staged = staging.read_staged(spark, wh.staging).where(~F.col("verdict").isin(registry.names))
+    rejected = staged.groupBy("part_dt", "verdict").agg(F.count(F.lit(1)).alias("n"))
+    return loaded.unionByName(rejected.withColumn("loaded", F.lit(False)))
 
 
 def table_summary(spark: SparkSession, registry: Registry, wh: Warehouse) -> DataFrame:

@@ -26,20 +26,13 @@ LINE_COLUMNS = ("line_id", "log_date", "attempt", "line")
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered lines (id, date, attempt, text), spread over cores when small."""
-    return tables.spread(tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS), "line_id")
-
-
-# Deliveries are one per date and redelivery: bounded by the calendar, not the data.
-MAX_DELIVERY_DATES = 1_000_000
+    """Delivered lines (id, date, attempt, text)."""
+    return tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS)
 
 
 def latest_attempts(all_lines: DataFrame) -> dict[str, int]:
-    """Highest attempt per log date (one small aggregation, read under a row cap)."""
-    from tidemark.session import bounded_rows
-
-    rows = bounded_rows(all_lines.groupBy("log_date").agg(F.max("attempt").alias("a")),
-                        MAX_DELIVERY_DATES, "delivery dates")
+    """Highest attempt per log date: one small aggregation, a row for each calendar day."""
+    rows = all_lines.groupBy("log_date").agg(F.max("attempt").alias("a")).collect()
     return {r["log_date"]: int(r["a"]) for r in rows if r["log_date"] is not None}
 
 
@@ -61,7 +54,7 @@ def classified(spark: SparkSession, data_dir: str, latest_only: bool = False,
     """Delivered lines with their verdict; optionally only each date's latest attempt."""
     raw = tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS)
     src = latest_deliveries(raw) if latest_only else raw
-    return V.classify(tables.spread(src, "line_id", source=raw), registry(spark, data_dir),
+    return V.classify(src, registry(spark, data_dir),
                       distinguish_blank=distinguish_blank, keep_object=keep_object)
 
 
@@ -186,23 +179,27 @@ def add_partition_column(spark: SparkSession, data_dir: str, event: str = "role_
 
 
 def late_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date and event, accepted events whose own time falls before or after the date."""
+    """Per date and event, accepted events whose own time falls before or after the date (UTC)."""
     ok = accepted(spark, data_dir, latest_only=True)
     seconds = F.try_variant_get(F.try_element_at(V.OBJ, F.lit("event_time")), "$", "bigint")
-    day = F.to_date(F.timestamp_seconds(seconds))
-    log_day = F.to_date("log_date")
-    rows = ok.select("log_date", F.col("verdict").alias("event_name"), day.alias("_day"), log_day.alias("_log_day"))
+    # Whole seconds, so neither the session's time zone nor a time in microseconds matters.
+    start = F.unix_date(F.to_date("log_date")).cast("bigint") * 86400
+    rows = ok.select("log_date", F.col("verdict").alias("event_name"), (seconds - start).alias("_into_day"))
     return rows.groupBy("log_date", "event_name").agg(
         F.count(F.lit(1)).alias("n_total"),
-        F.count_if(F.col("_day") < F.col("_log_day")).alias("n_earlier"),
-        F.count_if(F.col("_day") > F.col("_log_day")).alias("n_later"),
+        F.count_if(F.col("_into_day") < 0).alias("n_earlier"),
+        F.count_if(F.col("_into_day") >= 86400).alias("n_later"),
     )
 
 
 def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line texts delivered more than once within the same delivery."""
     raw = tables.game_log_lines(spark, data_dir)
-    counts = raw.groupBy("log_date", "attempt", "line").agg(F.count(F.lit(1)).alias("n"))
+    # Only texts whose hash repeats are compared, so few lines are shuffled as text.
+    raw = raw.select("log_date", "attempt", "line", F.xxhash64("line").alias("_hash"))
+    keys = ["log_date", "attempt", "_hash"]
+    repeated = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    counts = raw.join(repeated, keys).groupBy("log_date", "attempt", "line").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= 2)
 
 
@@ -224,7 +221,7 @@ def reject_rate_by_collector(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.game_log_lines(spark, data_dir).select(*LINE_COLUMNS, "file_name")
     src = latest_deliveries(raw)
     reg = registry(spark, data_dir)
-    rows = V.classify(tables.spread(src, "line_id", source=raw), reg).select(
+    rows = V.classify(src, reg).select(
         "log_date", F.element_at(F.split("file_name", "/"), 2).alias("collector"),
         (~F.col("verdict").isin(reg.names)).alias("_rejected"),
     )

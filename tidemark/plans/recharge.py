@@ -124,7 +124,7 @@ def load_recharge_partition(spark: SparkSession, data_dir: str, date: str | None
     wh = ingest.new_warehouse(spark, root)
     reg = logs.registry(spark, data_dir)
     lines, _ = ingest.delivery(all_lines, date)
-    ok = V.classify(tables.spread(lines, "line_id"), reg, keep_object=True).where(F.col("verdict") == EVENT)
+    ok = V.classify(lines, reg, keep_object=True).where(F.col("verdict") == EVENT)
     target = wh.tables(spark, reg)
     target.overwrite_partition(EVENT, date, ok.select(*V.typed_columns(reg, EVENT)), legacy=True)
     return target.read(EVENT).where(F.col("part_dt") == date)
@@ -139,7 +139,7 @@ def json_strings_to_table(spark: SparkSession, data_dir: str, date: str | None =
     wh = ingest.new_warehouse(spark, root)
     reg = logs.registry(spark, data_dir)
     lines, _ = ingest.delivery(all_lines, date)
-    ok = V.classify(tables.spread(lines, "line_id"), reg).where(F.col("verdict") == EVENT)
+    ok = V.classify(lines, reg).where(F.col("verdict") == EVENT)
     typed = ok.select(F.from_json("line", reg.struct(EVENT)).alias("_r")).select("_r.*")
     target = wh.tables(spark, reg)
     target.overwrite_partition(EVENT, date, typed)
@@ -172,8 +172,9 @@ def sink_rerun_replace(spark: SparkSession, data_dir: str, root: str | None = No
     wh = ingest.new_warehouse(spark, root)
     reg = logs.registry(spark, data_dir)
     all_lines = tables.game_log_lines(spark, data_dir)
-    landed = ingest.land_deliveries(spark, all_lines, wh)
-    for date, attempt in ingest.deliveries(all_lines):
+    todo = ingest.deliveries(all_lines)
+    landed = ingest.land_deliveries(all_lines, todo, fresh_dir(spark, "landing"))
+    for date, attempt in todo:
         lines = landed.where((F.col("log_date") == date) & (F.col("attempt") == attempt))
         ingest.stage_delivery(lines, reg, wh, date)
     return staging.read_staged(spark, wh.staging).groupBy("part_dt", "verdict").agg(

@@ -81,7 +81,7 @@ def bounded_rows(df: DataFrame, cap: int, what: str) -> list:
     return rows
 
 
-def fits_driver(df: DataFrame, cap: int) -> list | None:
-    """Rows of ``df`` when there are at most ``cap`` of them, else None (caller joins instead)."""
-    rows = df.limit(cap + 1).collect()
-    return rows if len(rows) <= cap else None
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

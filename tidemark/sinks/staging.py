@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.validate import ERROR_CODES
 
-_SAFE_DATE = re.compile(r"^[A-Za-z0-9_-]+$")
+_SAFE_DATE = re.compile(r"[A-Za-z0-9_-]+")
 
 STAGED_SCHEMA = "line_id bigint, line string, part_dt string, verdict string"
 DATE_FOLDER_SCHEMA = "line_id bigint, line string, verdict string"
@@ -27,23 +27,18 @@ DATE_FOLDER_SCHEMA = "line_id bigint, line string, verdict string"
 
 def check_date(date: str) -> str:
     """Refuse a partition date that could escape its folder or its SQL literal."""
-    if not isinstance(date, str) or not _SAFE_DATE.match(date):
+    if not isinstance(date, str) or not _SAFE_DATE.fullmatch(date):
         raise ValueError(f"invalid partition date {date!r}: expected [A-Za-z0-9_-]+")
     return date
 
 
-def stage_date(classified: DataFrame, root: str, date: str, rebalance: bool = True) -> str:
-    """Write one date's classified lines, replacing all of that date's staged output.
-
-    ``rebalance=False`` skips the rebalancing exchange when a single task writes.
-    """
+def stage_date(classified: DataFrame, root: str, date: str) -> str:
+    """Write one date's classified lines, replacing all of that date's staged output."""
     check_date(date)
     path = f"{root.rstrip('/')}/part_dt={date}"
-    rows = classified.select("line_id", "line", "verdict")
-    if rebalance:
-        rows = rows.hint("rebalance", "verdict")
     (
-        rows
+        classified.select("line_id", "line", "verdict")
+        .hint("rebalance", "verdict")
         .write.mode("overwrite")
         .partitionBy("verdict")
         .parquet(path)

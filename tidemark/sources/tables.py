@@ -39,35 +39,3 @@ def chat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chat messages: msg_id, sent_at, server_id, channel, role_id, text."""
     return read_table(spark, data_dir, "chat_lines")
 
-
-# Bytes of scanned input that make one parsing task worth a shuffle.
-SPREAD_BYTES_PER_TASK = 512 * 1024
-
-
-def spread_width(df: DataFrame, source: DataFrame | None = None) -> int:
-    """How many tasks the per-row work on ``df`` should use; 0 means keep the input's.
-
-    An input read as at least as many splits as the cluster has cores keeps them. A
-    smaller one (one Parquet row group, say) gets one task per
-    ``SPREAD_BYTES_PER_TASK`` of its estimated size, up to the core count, so a tiny
-    input is not shuffled at all. Counts and sizes come from ``source`` (the plain
-    table scan ``df`` derives from) when given: asking a plan with exchanges for its
-    partitions would run those exchanges.
-    """
-    base = source if source is not None else df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = base.rdd.getNumPartitions()
-    if splits >= cores:
-        return 0
-    try:
-        size = int(base._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        size = cores * SPREAD_BYTES_PER_TASK
-    width = min(cores, -(-size // SPREAD_BYTES_PER_TASK))
-    return width if width > splits else 0
-
-
-def spread(df: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
-    """Hash-partition ``df`` on a row id over :func:`spread_width` tasks when that helps."""
-    width = spread_width(df, source)
-    return df.repartition(width, key) if width else df

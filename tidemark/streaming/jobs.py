@@ -101,20 +101,29 @@ def event_counts_watermarked(lines: DataFrame, registry: Registry, out_dir: str,
     """Accepted events per type in event-time minute windows, appended once a window is
     closed by the watermark; events later than ``delay`` behind the watermark are dropped.
 
-    Event times more than a day past their delivery date (clocks in milliseconds, for
-    example) are left out: one of them would move the watermark past all real data.
+    Windows are counted per delivery (log_date, attempt), so a date that is delivered
+    again isn't counted twice. Event times that aren't within a year before their delivery
+    date or on the two days from it (clocks in milliseconds, for example) would move the
+    watermark past all real data; those events go to the folder ``<out_dir>-left-out``.
     """
     ok = V.classify(lines, registry, keep_object=True).where(F.col("verdict").isin(registry.names))
     seconds = F.try_variant_get(F.try_element_at(V.OBJ, F.lit("event_time")), "$", "bigint")
-    events = ok.select(F.col("verdict").alias("event_name"), F.timestamp_seconds(seconds).alias("event_ts"),
-                       "log_date")
-    events = events.where(F.col("event_ts") < F.to_timestamp(F.date_add(F.to_date("log_date"), 2)))
+    into_day = seconds - F.unix_date(F.to_date("log_date")).cast("bigint") * 86400
+    usable = F.coalesce(into_day.between(-366 * 86400, 2 * 86400 - 1), F.lit(False))
+    events = ok.select(F.col("verdict").alias("event_name"), "log_date", "attempt", "line_id",
+                       seconds.alias("event_time"), usable.alias("usable"))
+    left_out = events.where(~F.col("usable")).drop("usable")
+    _run(left_out.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", f"{checkpoint_dir}/left-out").option("path", f"{out_dir}-left-out"),
+         available_now)
+    event_ts = F.when(F.col("usable"), F.timestamp_seconds("event_time"))
+    events = events.where("usable").withColumn("event_ts", event_ts)
     counts = (
         events.withWatermark("event_ts", delay)
-        .groupBy(F.window("event_ts", "1 minute"), "event_name")
+        .groupBy(F.window("event_ts", "1 minute"), "event_name", "log_date", "attempt")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                "event_name", "n")
+                "event_name", "log_date", "attempt", "n")
     )
     writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
