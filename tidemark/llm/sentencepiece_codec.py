@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -79,7 +80,7 @@ class Segmenter:
         # so chunks can be segmented one by one; other vocabularies take a text whole.
         apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
         self.chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else "(?s).+")
-        self.memo = Memo(lambda chunk: np.array(self.segment(chunk), "<i4").tobytes())
+        self.memo = Memo(lambda chunk: array("i", self.segment(chunk)).tobytes(), limit=600_000)
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -106,7 +107,7 @@ class Segmenter:
         size, merges, pairs = len(chunk), self.model.merges, self.pairs
         best: list[tuple[float, int, int] | None] = [None] * (size + 1)  # score, start, piece
         best[0] = (0.0, 0, -1)
-        foreign = [i for i, char in enumerate(chunk) if char not in self.ids]
+        foreign = [] if self.ids.keys() >= set(chunk) else [i for i, c in enumerate(chunk) if c not in self.ids]
 
         def step_over(end: int) -> None:
             # A character that is no piece can be passed on its own, at a penalty.
@@ -146,9 +147,9 @@ class Segmenter:
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
-            return np.empty(0, "<i4")
+            return np.empty(0, "i4")
         marked = SPACE * self.model.leading_space + text.replace(" ", SPACE)
-        return np.frombuffer(b"".join(map(self.memo.__getitem__, self.chunks.findall(marked))), "<i4")
+        return np.frombuffer(b"".join(map(self.memo.__getitem__, self.chunks.findall(marked))), "i4")
 
 
 @functools.lru_cache(maxsize=2)
