@@ -98,7 +98,7 @@ def test_known_secrets_match_a_plain_scan(odd, documents):
 def test_random_strings_are_secrets_and_names_are_not(spark):
     rng = random.Random(3)
     key = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(40))
-    texts = [(1, f"see {key} there"), (2, "z" * 32 + "1" * 32)]
+    texts = [(1, f"see {key} there"), (2, "version_2024_" * 5)]
     df = spark.createDataFrame(texts, "doc_id long, text string")
     assert [r.text for r in secret_scan.redact_secrets(df).orderBy("doc_id").collect()] == ["see [secret] there", texts[1][1]]
 

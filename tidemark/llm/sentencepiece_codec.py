@@ -80,8 +80,8 @@ class Segmenter:
         # so chunks can be segmented one by one; other vocabularies take a text whole.
         apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
         self.chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else "(?s).+")
-        self.memo = Memo(lambda chunk: array("i", self.segment(chunk)).tobytes(), limit=600_000)
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.memo = Memo(lambda chunk: array("i", self.segment(chunk)).tobytes())
+        self.pairs: dict[int, bool] = {}  # by left * number of pieces + right
 
     def merged(self, text: str) -> list[str]:
         """Join the best-scored neighbours (the leftmost of equals) until none fit."""
@@ -96,15 +96,15 @@ class Segmenter:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging keeps these two pieces apart (left -1: start of the chunk)."""
-        if len(self.pairs) >= 1_000_000:
+        if len(self.pairs) >= 300_000:
             self.pairs.clear()
         pieces = [self.model.pieces[i] for i in (left, right) if i >= 0]
-        apart = self.pairs[left, right] = self.merged("".join(pieces)) == pieces
+        apart = self.pairs[left * len(self.model.pieces) + right] = self.merged("".join(pieces)) == pieces
         return apart
 
     def segment(self, chunk: str) -> list[int]:
         """Piece ids of a chunk. Characters that no piece covers become bytes or unknown."""
-        size, merges, pairs = len(chunk), self.model.merges, self.pairs
+        size, merges, pairs, width = len(chunk), self.model.merges, self.pairs, len(self.model.pieces)
         best: list[tuple[float, int, int] | None] = [None] * (size + 1)  # score, start, piece
         best[0] = (0.0, 0, -1)
         foreign = [] if self.ids.keys() >= set(chunk) else [i for i, c in enumerate(chunk) if c not in self.ids]
@@ -124,9 +124,8 @@ class Segmenter:
             if before is None or known and (merges or known[0] >= before[0] + score):
                 continue  # merging leaves one way to reach a position
             if merges:
-                key = (before[2], piece)
-                fits = pairs.get(key)
-                if not (self.may_follow(*key) if fits is None else fits):
+                fits = pairs.get(before[2] * width + piece)
+                if not (self.may_follow(before[2], piece) if fits is None else fits):
                     continue
             best[end] = (before[0] + score, start, piece)
         step_over(size)

@@ -22,21 +22,26 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 class Memo(dict):
-    """Remembers ``compute(key)`` for up to ``limit`` short keys, then starts afresh.
+    """Remembers ``compute(key)`` for the short keys that were asked for lately.
 
     A text repeats its words, so per-word work is done once per distinct word a Python
-    worker sees. Keys longer than ``max_length`` are computed but not kept, which
-    bounds the memory by ``limit * max_length``.
+    worker sees. When ``limit`` keys are held they become the old generation, from which
+    those still in use are taken over. Keys longer than ``max_length`` are computed but not
+    kept, so memory stays below ``2 * limit`` short keys.
     """
 
-    def __init__(self, compute: Callable, limit: int = 300_000, max_length: int = 64):
+    def __init__(self, compute: Callable, limit: int = 150_000, max_length: int = 64):
         super().__init__()
         self.compute, self.limit, self.max_length = compute, limit, max_length
+        self.old: dict = {}
 
     def __missing__(self, key: Hashable):
-        value = self.compute(key)
+        value = self.old.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= self.max_length:
             if len(self) >= self.limit:
+                self.old = dict(self)
                 self.clear()
             self[key] = value
         return value
