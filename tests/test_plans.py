@@ -1,6 +1,7 @@
 """Plan shape: no Python evaluation, no shuffle in validation, exact placement."""
 
 import os
+import re
 
 import pytest
 
@@ -49,5 +50,6 @@ def test_isolated_branches_scan_the_input_once(spark, data_root):
     df = dns.skew_isolated_agg(spark, os.path.join(data_root, "sf0.01"))
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
-    assert final.count("FileScan") == 1
+    # The watch list is a table of its own; the lines are read once.
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bline#", final)) == 1
     assert "ReusedExchange" in final
