@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -71,6 +72,7 @@ class Segmenter:
 
         self.model = model
         self.ids = {p: i for i, p in enumerate(model.pieces) if model.usable[i]}
+        self.scores = {p: model.scores[i] for p, i in self.ids.items()}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.ids.items():
             self.automaton.add_word(piece, (len(piece), i, model.scores[i]))
@@ -83,31 +85,65 @@ class Segmenter:
         self.memo = Memo(lambda chunk: array("i", self.segment(chunk)).tobytes())
         self.pairs: dict[int, bool] = {}  # by left * number of pieces + right
 
-    def merged(self, text: str) -> list[str]:
-        """Join the best-scored neighbours (the leftmost of equals) until none fit."""
-        parts = list(text)
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the joint text, best-scored neighbours first (the leftmost of
+        equals), until none fit, gives just these two pieces. ``left`` may be empty."""
+        scores, parts, cut = self.scores, [*left, *right], len(left)  # cut: parts of the left piece
         while True:
-            fits = [(-self.model.scores[self.ids[a + b]], i)
-                    for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
-            if not fits:
-                return parts
-            at = min(fits)[1]
+            best, at = None, -1
+            for i, pair in enumerate(map(add, parts, parts[1:])):
+                score = scores.get(pair)
+                if score is not None and (best is None or score > best):
+                    best, at = score, i
+            if best is None:
+                return len(parts) == 1 + bool(left)
+            if at == cut - 1:
+                return False
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            cut -= at < cut
 
     def may_follow(self, left: int, right: int) -> bool:
-        """Whether merging keeps these two pieces apart (left -1: start of the chunk)."""
+        """``stay_apart`` for two piece ids (left -1: start of the chunk), remembered."""
         if len(self.pairs) >= 300_000:
             self.pairs.clear()
-        pieces = [self.model.pieces[i] for i in (left, right) if i >= 0]
-        apart = self.pairs[left * len(self.model.pieces) + right] = self.merged("".join(pieces)) == pieces
+        pieces = self.model.pieces
+        apart = self.stay_apart(pieces[left] if left >= 0 else "", pieces[right])
+        self.pairs[left * len(pieces) + right] = apart
         return apart
 
+    def merge_path(self, chunk: str) -> list[int] | None:
+        """Piece ids that merging gives, or None if some characters are no pieces.
+
+        There is one way to reach a position, so the first piece that fits there is taken.
+        """
+        pairs, width = self.pairs, len(self.model.pieces)
+        ending: list[int | None] = [None] * (len(chunk) + 1)  # the piece that ends at a position
+        ending[0] = -1
+        for last, (length, piece, _) in self.automaton.iter(chunk):
+            if ending[last + 1] is None:
+                left = ending[last + 1 - length]
+                if left is not None:
+                    fits = pairs.get(left * width + piece)
+                    if fits or fits is None and self.may_follow(left, piece):
+                        ending[last + 1] = piece
+        found, at = [], len(chunk)
+        while at:
+            piece = ending[at]
+            if piece is None:
+                return None
+            found.append(piece)
+            at -= len(self.model.pieces[piece])
+        return found[::-1]
+
     def segment(self, chunk: str) -> list[int]:
         """Piece ids of a chunk. Characters that no piece covers become bytes or unknown."""
-        size, merges, pairs, width = len(chunk), self.model.merges, self.pairs, len(self.model.pieces)
+        merges = self.model.merges
+        if merges and (path := self.merge_path(chunk)) is not None:
+            return path
+        size = len(chunk)
         best: list[tuple[float, int, int] | None] = [None] * (size + 1)  # score, start, piece
         best[0] = (0.0, 0, -1)
-        foreign = [] if self.ids.keys() >= set(chunk) else [i for i, c in enumerate(chunk) if c not in self.ids]
+        foreign = [i for i, c in enumerate(chunk) if c not in self.ids]
 
         def step_over(end: int) -> None:
             # A character that is no piece can be passed on its own, at a penalty.
@@ -117,16 +153,13 @@ class Segmenter:
                     best[at + 1] = (best[at][0] + self.unknown_score, at, -1)
 
         for last, (length, piece, score) in self.automaton.iter(chunk):
-            if foreign:
-                step_over(last)
+            step_over(last)
             start, end = last + 1 - length, last + 1
             before, known = best[start], best[end]
             if before is None or known and (merges or known[0] >= before[0] + score):
-                continue  # merging leaves one way to reach a position
-            if merges:
-                fits = pairs.get(before[2] * width + piece)
-                if not (self.may_follow(before[2], piece) if fits is None else fits):
-                    continue
+                continue
+            if merges and not self.may_follow(before[2], piece):
+                continue
             best[end] = (before[0] + score, start, piece)
         step_over(size)
 
