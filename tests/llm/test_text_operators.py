@@ -109,7 +109,8 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd, documents):
     file = queries.piece_file()
     library, model = sentencepiece.SentencePieceProcessor(model_file=file), sentencepiece_codec.read_model(file)
     rows = documents.select("text").union(odd.select("text"))
-    coded = sentencepiece_codec.encode_pieces(rows, model)
+    coded = sentencepiece_codec.encode_pieces(rows, model, verify=True)
+    assert coded.where("restored").count() == rows.count()
     for row in coded.select("text", "piece_ids", sentencepiece_codec.decode_pieces(F.col("piece_ids"), model).alias("back")).collect():
         assert row.back == row.text
         assert row.piece_ids == (None if row.text is None else library.encode(row.text))

@@ -52,12 +52,12 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, n_pieces, piece_ids, restored): SentencePiece ids of each whole text, and
     whether decoding them gives the text back."""
     model = sentencepiece_codec.read_model(piece_file())
-    coded = sentencepiece_codec.encode_pieces(read(spark, data_dir, "documents"), model)
+    coded = sentencepiece_codec.encode_pieces(read(spark, data_dir, "documents"), model, verify=True)
     return coded.select(
         "doc_id",
         F.coalesce(F.size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
         "piece_ids",
-        sentencepiece_codec.decode_pieces(F.col("piece_ids"), model).eqNullSafe(F.col("text")).alias("restored"),
+        "restored",
     )
 
 

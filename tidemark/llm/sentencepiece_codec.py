@@ -26,6 +26,7 @@ from tidemark.llm.text import Memo, add_fields, column
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+ROWS_AT_ONCE = 500
 
 
 @dataclass(frozen=True)
@@ -200,20 +201,35 @@ def _piece_bytes(model: PieceModel) -> list[bytes]:
     return out
 
 
-def encode_pieces(df: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
+def _decode(ids: np.ndarray, model: PieceModel) -> str:
+    text = b"".join(map(_piece_bytes(model).__getitem__, ids.tolist())).decode("utf-8", "replace")
+    return text[1:] if model.leading_space and text[:1] == " " else text
+
+
+def encode_pieces(df: DataFrame, model: PieceModel, text: str = "text", verify: bool = False) -> DataFrame:
     """``df`` with ``piece_ids`` (array<int>) of the whole text.
 
-    A null text has null ids, an empty one an empty list. A column called ``piece_ids``
-    is replaced; all others, and repeated rows, stay as they are.
+    ``verify`` adds ``restored``: whether decoding the ids gives the text back. It is done in
+    the same pass, so that the ids don't travel to a second Python worker.
+    A null text has null ids, an empty one an empty list; both count as restored. Columns of
+    these names are replaced; all others, and repeated rows, stay as they are.
     """
+    names = ["piece_ids", "restored"][: 1 + verify]
 
-    @F.pandas_udf("piece_ids array<int>")
+    @F.pandas_udf(", ".join(["piece_ids array<int>", "restored boolean"][: 1 + verify]))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         segmenter = _segmenter(model)
-        for texts in batches:
-            yield pd.DataFrame({"piece_ids": [None if t is None else segmenter.encode(t) for t in texts]})
+        for batch in batches:
+            # Results go back in small parts, so a worker never holds the ids of a whole batch.
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                texts = batch.iloc[start : start + ROWS_AT_ONCE]
+                ids = [None if t is None else segmenter.encode(t) for t in texts]
+                part = pd.DataFrame({"piece_ids": ids})
+                if verify:
+                    part["restored"] = [t is None or _decode(i, model) == t for t, i in zip(texts, ids)]
+                yield part
 
-    return add_fields(df, encode(column(text)), ["piece_ids"])
+    return add_fields(df, encode(column(text)), names)
 
 
 def decode_pieces(ids: Column, model: PieceModel) -> Column:
@@ -221,12 +237,7 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = _piece_bytes(model).__getitem__
         for rows in batches:
-            texts = []
-            for row in rows:
-                value = None if row is None else b"".join(map(piece, row.tolist())).decode("utf-8", "replace")
-                texts.append(value[1:] if value and model.leading_space and value[0] == " " else value)
-            yield pd.Series(texts, dtype=object)
+            yield pd.Series([None if row is None else _decode(row, model) for row in rows], dtype=object)
 
     return decode(ids)
