@@ -201,9 +201,9 @@ def _piece_bytes(model: PieceModel) -> list[bytes]:
     return out
 
 
-def _decode(ids: np.ndarray, model: PieceModel) -> str:
-    text = b"".join(map(_piece_bytes(model).__getitem__, ids.tolist())).decode("utf-8", "replace")
-    return text[1:] if model.leading_space and text[:1] == " " else text
+def _decode(ids: np.ndarray, piece_bytes: list[bytes], leading_space: bool) -> str:
+    text = b"".join(map(piece_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    return text[1:] if leading_space and text[:1] == " " else text
 
 
 def encode_pieces(df: DataFrame, model: PieceModel, text: str = "text", verify: bool = False) -> DataFrame:
@@ -218,7 +218,8 @@ def encode_pieces(df: DataFrame, model: PieceModel, text: str = "text", verify:
 
     @F.pandas_udf(", ".join(["piece_ids array<int>", "restored boolean"][: 1 + verify]))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        segmenter = _segmenter(model)
+        # Looked up once: finding them hashes the whole model.
+        segmenter, piece_bytes = _segmenter(model), _piece_bytes(model)
         for batch in batches:
             # Results go back in small parts, so a worker never holds the ids of a whole batch.
             for start in range(0, len(batch), ROWS_AT_ONCE):
@@ -226,7 +227,8 @@ def encode_pieces(df: DataFrame, model: PieceModel, text: str = "text", verify:
                 ids = [None if t is None else segmenter.encode(t) for t in texts]
                 part = pd.DataFrame({"piece_ids": ids})
                 if verify:
-                    part["restored"] = [t is None or _decode(i, model) == t for t, i in zip(texts, ids)]
+                    part["restored"] = [t is None or _decode(i, piece_bytes, model.leading_space) == t
+                                        for t, i in zip(texts, ids)]
                 yield part
 
     return add_fields(df, encode(column(text)), names)
@@ -237,7 +239,9 @@ def decode_pieces(ids: Column, model: PieceModel) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        piece_bytes = _piece_bytes(model)
         for rows in batches:
-            yield pd.Series([None if row is None else _decode(row, model) for row in rows], dtype=object)
+            yield pd.Series([None if row is None else _decode(row, piece_bytes, model.leading_space)
+                             for row in rows], dtype=object)
 
     return decode(ids)
