@@ -21,23 +21,38 @@ from tidemark.llm.text import sent_out_if_small
 from tidemark.session import fresh_dir
 
 
+OWN = "_own_row"
+
+
+def with_own_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of id and text, so that documents sharing an id are told apart."""
+    return docs.withColumn(OWN, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality_rules.judge_quality(docs).where("kept").select(*docs.columns)
+    """Drop documents that the quality rules reject, those without a text among them."""
+    return docs.where(quality_rules.quality_of(F.col("text"))["kept"])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash_dedup.group_near_duplicates(docs)
-    copies = sent_out_if_small(groups.where("doc_id > component_id").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates, once.
+
+    A missing id counts as the smallest. Documents that share an id but not a group all stay.
+    """
+    keyed = with_own_key(docs)
+    groups = simhash_dedup.group_near_duplicates(keyed, key=OWN)
+    rows = groups.groupBy(OWN, (F.col(OWN) == F.col("component_id")).alias("first")).count()
+    copied = sent_out_if_small(rows.where("not first or count > 1"))
+    repeated = keyed.join(copied.where("first"), OWN, "left_semi").dropDuplicates([OWN])
+    return keyed.join(copied, OWN, "left_anti").unionByName(repeated).drop(OWN)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold benchmark items, word for word or paraphrased."""
     bench = latent_leaks.read_benchmark(read(spark, data_dir, "benchmark"))
-    leaks = sent_out_if_small(latent_leaks.find_leaks(docs, bench).select("doc_id").distinct())
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_own_key(docs).withColumn(OWN, F.col(OWN).cast("string"))
+    leaks = latent_leaks.find_leaks(keyed, bench, key=OWN).select(OWN).distinct()
+    return keyed.join(sent_out_if_small(leaks), OWN, "left_anti").drop(OWN)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,7 +60,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     masked = secret_scan.redact_secrets(docs)
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return masked.select(*docs.columns)
+    return masked
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

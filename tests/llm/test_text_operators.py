@@ -221,3 +221,20 @@ def test_pipeline_keeps_columns_and_only_clean_documents(spark, data_root):
     assert after.columns == [*before.columns, "piece_ids"]
     assert 0 < after.count() < before.count()
     assert after.select("doc_id").distinct().count() == after.count()
+
+
+def test_stages_tell_documents_with_one_id_apart(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rng = random.Random(5)
+    one, two, three = (" ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(80)) for _ in range(3))
+    leak = one + " " + queries.read(spark, folder, "benchmark").first().text
+    schema = "doc_id long, text string, lang string, source string, n_chars long, kept string, `a.b` string"
+    table = lambda rows: spark.createDataFrame([(i, t, None, None, None, "old", "x") for i, t in rows], schema)
+    left = lambda stage, rows: sorted(((r.doc_id, r.text) for r in stage(spark, table(rows), folder).collect()), key=str)
+    copies = [(1, one), (1, one), (2, one), (2, two), (None, three), (4, None), (5, "")]
+    assert left(corpus_pipeline.keep_one_of_near_duplicates, copies) == sorted([(1, one), (2, two), (None, three), (4, None)], key=str)
+    assert left(corpus_pipeline.drop_benchmark_leaks, [(1, leak), (1, two), (None, three), (3, None)]) == sorted([(1, two), (None, three), (3, None)], key=str)
+    assert left(corpus_pipeline.keep_good_text, [(1, one), (1, "y " * 99), (None, two), (3, None)]) == sorted([(1, one), (None, two)], key=str)
+    for name, stage in corpus_pipeline.STAGES:
+        empty = stage(spark, table(copies).limit(0), folder)
+        assert empty.count() == 0 and empty.columns[:7] == table(copies).columns, name

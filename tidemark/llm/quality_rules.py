@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import add_fields, column, split_words
@@ -91,11 +91,10 @@ def measure(text: str | None, compress) -> tuple:
             repeated_lines(text), repeated, failed, ratio, bad, passes and not failed)
 
 
-def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` with the counts, compression ratios and the verdict ``kept`` of each whole text.
+def quality_of(text: Column) -> Column:
+    """The counts, compression ratios and the verdict ``kept`` of a whole text, as a struct.
 
-    A null text counts as an empty one: no words, so not kept. Rows are judged alone,
-    repeated ones alike. Columns called like a result are replaced, all others stay.
+    A null text counts as an empty one: no words, so not kept.
     """
 
     @F.pandas_udf(FIELDS)
@@ -106,4 +105,13 @@ def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([measure(t, compress) for t in texts], columns=NAMES)
 
-    return add_fields(df, judge(column(text)), NAMES)
+    return judge(text)
+
+
+def judge_quality(df: DataFrame, text: str = "text") -> DataFrame:
+    """``df`` with the fields of :func:`quality_of` for each row.
+
+    Rows are judged alone, repeated ones alike. Columns called like a result are replaced,
+    all others stay.
+    """
+    return add_fields(df, quality_of(column(text)), NAMES)
