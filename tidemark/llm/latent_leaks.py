@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import Memo, column, split_words
+from tidemark.llm.text import Memo, column, returning_memory, split_words
 from tidemark.session import bounded_rows, checkpoint
 
 MAX_ITEMS = 20_000
@@ -80,7 +80,7 @@ def find_terms(df: DataFrame, terms: dict[bytes, int], text: str, key: str) -> D
     @F.pandas_udf("places array<int>, terms array<int>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         number = Memo(lambda word: terms.get(normal_word(word), -1))
-        for texts in batches:
+        for texts in returning_memory(batches):
             places, found = [], []
             for value in texts:
                 words = split_words(value)
@@ -110,7 +110,7 @@ def _spread(hits: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarr
 
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = np.zeros_like(basis)
-        for batch in batches:
+        for batch in returning_memory(batches):
             for i in range(0, len(batch), 200):
                 rows = batch.iloc[i : i + 200]
                 terms = np.concatenate(rows["terms"].to_list())
@@ -217,7 +217,7 @@ def find_leaks(df: DataFrame, bench: Benchmark, text: str = "text", key: str = "
     heavy = weights > 0
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in returning_memory(batches):
             rows = [(own, str(bench.ids[item]), *how)
                     for own, places, terms in zip(batch["key"], batch["places"], batch["terms"])
                     for item, how in leaks_in_text(places, terms, vectors, heavy, near_items, bench).items()]

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import add_fields, column, split_words
+from tidemark.llm.text import add_fields, column, returning_memory, split_words
 
 # From so many bytes on: the least and the most that compressed size / size may be.
 BANDS = ((0, 0.0, 9.0), (256, 0.38, 0.95), (512, 0.33, 0.85), (1024, 0.28, 0.78),
@@ -102,7 +102,7 @@ def quality_of(text: Column) -> Column:
         import zstandard
 
         compress = zstandard.ZstdCompressor(level=LEVEL).compress
-        for texts in batches:
+        for texts in returning_memory(batches):
             yield pd.DataFrame([measure(t, compress) for t in texts], columns=NAMES)
 
     return judge(text)

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import Memo, add_fields, column
+from tidemark.llm.text import Memo, add_fields, column, returning_memory
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -220,7 +220,7 @@ def encode_pieces(df: DataFrame, model: PieceModel, text: str = "text", verify:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         # Looked up once: finding them hashes the whole model.
         segmenter, piece_bytes = _segmenter(model), _piece_bytes(model)
-        for batch in batches:
+        for batch in returning_memory(batches):
             # Results go back in small parts, so a worker never holds the ids of a whole batch.
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 texts = batch.iloc[start : start + ROWS_AT_ONCE]

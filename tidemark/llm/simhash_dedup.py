@@ -10,6 +10,7 @@ there. As many fingerprints meet at an anchor as fit in that distance, whatever
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 from operator import xor
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.text import column, split_words
+from tidemark.llm.text import column, returning_memory, split_words
 from tidemark.session import checkpoint
 
 SEED = 42
@@ -49,8 +50,9 @@ def simhash_column(text: Column, shingle_words: int) -> Column:
     """The fingerprint as a signed 64-bit integer."""
 
     @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash(t, shingle_words) for t in texts], "<u8").view("<i8"))
+    def fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in returning_memory(batches):
+            yield pd.Series(np.array([simhash(t, shingle_words) for t in texts], "<u8").view("<i8"))
 
     return fingerprint(text)
 

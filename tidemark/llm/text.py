@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+import ctypes
+from collections.abc import Callable, Hashable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,21 @@ class Memo(dict):
         return value
 
 
+def returning_memory(batches: Iterator) -> Iterator:
+    """``batches``, and after each the memory that it has freed goes back to the system.
+
+    Python workers outlive their tasks. The C library keeps what they free, about 100 MB for a
+    batch of texts, and an executor has to have room for all of its workers, idle ones too.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
+
+
 def column(name: str) -> Column:
     """A column by its exact name, dots and backticks included."""
     return F.col("`" + name.replace("`", "``") + "`")
