@@ -3,9 +3,10 @@
 Passages of the corpus and the benchmark's items become TF-IDF vectors over the words of
 the benchmark (no other word can tell an item from another). A randomised singular value
 decomposition of all passages, computed where they lie, gives the latent space; passages
-near an item in it are candidates. A candidate is a leak if it holds most of the item's
-words in their order, or half of them and the answer: paraphrases swap words, but have to
-keep the answer.
+near an item in it are candidates. So are those that share runs of words with an item: an
+item copied into many texts makes its own words common, and common words weigh little. A
+candidate is a leak if it holds most of the item's words in their order, or half of them and
+the answer: paraphrases swap words, but have to keep the answer.
 """
 
 from __future__ import annotations
@@ -14,20 +15,22 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import Memo, column, returning_memory, split_words
+from tidemark.llm.text import column, returning_memory
 from tidemark.session import bounded_rows, checkpoint
 
 MAX_ITEMS = 20_000
-COMMON_IN_ITEMS = 0.05  # a word in more of the items than this says nothing about one
-COMMON_IN_TEXTS = 0.02  # nor does one in more of the texts than this, as for its weight
+COMMON_IN_ITEMS = 0.05  # a word in more of the items than this says little about one
+COMMON_IN_TEXTS = 0.02  # a word in more of the texts than this has its weight cut to
+COMMON_WEIGHT = 0.1  # so much of it
 PASSAGE_WORDS = 64
-MIN_SHARED = 2
+WORDS_PER_RUN = 8  # for so many words of an item, a candidate shares one run of three
 RANK = 128
 NEAR = 0.4
 SAME_SHARE = 0.8
@@ -35,43 +38,61 @@ PARAPHRASE_SHARE = 0.5
 ANSWER_WORDS = 4
 
 
-def normal_word(word: bytes) -> bytes:
-    """A word with A-Z lower-cased and without punctuation around it."""
-    return word.lower().strip(b".,;:!?\"'()[]")
+AROUND = b".,;:!?\"'()[]"
 
 
 def normal_words(text: str | None) -> list[bytes]:
-    return [normal_word(w) for w in split_words(text)]
+    """Words with A-Z lower-cased and without punctuation around them."""
+    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    return list(map(bytes.strip, words, repeat(AROUND)))
 
 
 @dataclass
 class Benchmark:
-    """Items as lists of term numbers; ``terms`` are the words that tell items apart."""
+    """Items as lists of term numbers; ``terms`` are the words that tell items apart.
+
+    ``items`` holds the words that a text is compared by, ``whole`` all words. Every run of
+    three words is in ``runs``, sorted, with its item in ``run_items``.
+    """
 
     ids: list
     terms: dict[bytes, int]
     items: list[list[int]]
     answers: list[list[int]]
+    whole: list[list[int]]
+    runs: np.ndarray
+    run_items: np.ndarray
+
+
+def word_runs(terms: np.ndarray) -> np.ndarray:
+    """A number for each three terms that follow one another."""
+    a = np.asarray(terms, np.int64)
+    return a[:-2] << 42 ^ a[1:-1] << 21 ^ a[2:]
 
 
 def read_benchmark(df: DataFrame, text: str = "text", key: str = "item_id",
                    answer: str | None = None) -> Benchmark:
     """Bring an evaluation set to the driver; more than ``MAX_ITEMS`` items are refused.
 
-    Without an answer column an item's last few telling words stand for its answer.
-    Items without any telling word can't be found and are left out.
+    Without an answer column an item's last few telling words stand for its answer. Items
+    without any telling word can't be found and are left out.
     """
     chosen = [column(key), column(text), *([column(answer)] if answer else [])]
     rows = sorted(bounded_rows(df.select(*chosen), MAX_ITEMS, "the benchmark"), key=str)
-    texts = [normal_words(r[1]) for r in rows]
+    texts = [[w for w in normal_words(r[1]) if w] for r in rows]
     times = Counter(w for words in texts for w in set(words))
     most = max(2, COMMON_IN_ITEMS * len(texts))
-    terms = {w: i for i, w in enumerate(sorted(w for w, n in times.items() if w and n <= most))}
-    known = lambda words: [terms[w] for w in words if w in terms]
-    kept = [(r, known(words)) for r, words in zip(rows, texts) if known(words)]
+    terms = {w: i for i, w in enumerate(sorted(w for w, n in times.items() if n <= most))}
+    texts = [[w for w in words if w in terms] for words in texts]
+    kept = [(r, [terms[w] for w in words]) for r, words in zip(rows, texts) if words]
+    items = [words for _, words in kept]
+    given = [[terms[w] for w in normal_words(r[2]) if w in terms] if answer else [] for r, _ in kept]
+    pairs = [(run, i) for i, (_, words) in enumerate(kept) for run in set(word_runs(words).tolist())]
+    runs = np.array(sorted(pairs), np.int64).reshape(-1, 2)
     return Benchmark(
-        ids=[r[0] for r, _ in kept], terms=terms, items=[item for _, item in kept],
-        answers=[(known(normal_words(r[2])) if answer else []) or item[-ANSWER_WORDS:] for r, item in kept])
+        ids=[r[0] for r, _ in kept], terms=terms, items=items,
+        answers=[own or item[-ANSWER_WORDS:] for own, item in zip(given, items)],
+        whole=[words for _, words in kept], runs=runs[:, 0].copy(), run_items=runs[:, 1].copy())
 
 
 def find_terms(df: DataFrame, terms: dict[bytes, int], text: str, key: str) -> DataFrame:
@@ -79,55 +100,62 @@ def find_terms(df: DataFrame, terms: dict[bytes, int], text: str, key: str) -> D
 
     @F.pandas_udf("places array<int>, terms array<int>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        number = Memo(lambda word: terms.get(normal_word(word), -1))
         for texts in returning_memory(batches):
             places, found = [], []
             for value in texts:
-                words = split_words(value)
-                codes = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+                words = normal_words(value)
+                codes = np.fromiter(map(terms.get, words, repeat(-1)), np.int32, len(words))
                 at = np.flatnonzero(codes >= 0).astype(np.int32)
                 places.append(at)
                 found.append(codes[at])
             yield pd.DataFrame({"places": places, "terms": found})
 
+    # Else a filter on the result would run the search a second time.
+    find = find.asNondeterministic()
     return df.select(column(key).alias("key"), find(column(text)).alias("hit")).select("key", "hit.*")
 
 
 def term_weights(hits: DataFrame, n_terms: int) -> np.ndarray:
-    """Inverse document frequencies over all texts; 0 for terms that are in too many."""
+    """Inverse document frequencies over all texts, cut for terms that are in many."""
     total = hits.count()
     counts = hits.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count().collect()
     weights = np.zeros(n_terms, np.float32)
     for term, n in counts:
-        if n <= max(10, COMMON_IN_TEXTS * total):
-            weights[term] = math.log((1 + total) / (1 + n)) + 1
+        weight = math.log((1 + total) / (1 + n)) + 1
+        weights[term] = weight if n <= max(10, COMMON_IN_TEXTS * total) else COMMON_WEIGHT * weight
     return weights
 
 
+def _counted(rows: np.ndarray, terms: np.ndarray, size: int = 64) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """(rows, terms, counts): how often each term is in each row, for ``size`` rows at a time.
+
+    ``rows`` numbers the row of each term, rising from 0 without gaps.
+    """
+    n = int(rows[-1]) + 1 if len(rows) else 0
+    for first in range(0, n, size):
+        last = min(n, first + size)
+        low, high = np.searchsorted(rows, (first, last))
+        own, at = np.unique(terms[low:high], return_inverse=True)
+        cells = np.bincount((rows[low:high] - first) * len(own) + at, minlength=(last - first) * len(own))
+        yield slice(first, last), own, cells.reshape(last - first, len(own)).astype(np.float32)
+
+
 def _spread(hits: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """A'(A basis), where each row of A is a passage. Each task sums up its own passages and
     the sums, whose size is that of ``basis``, are added up in a tree."""
 
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = np.zeros_like(basis)
+        out, weighted = np.zeros_like(basis), weights[:, None] * basis
         for batch in returning_memory(batches):
             for i in range(0, len(batch), 200):
                 rows = batch.iloc[i : i + 200]
                 terms = np.concatenate(rows["terms"].to_list())
                 texts = np.repeat(np.arange(len(rows)), rows["terms"].str.len())
                 passages = np.concatenate(rows["places"].to_list()) // PASSAGE_WORDS
-                heavy = weights[terms] > 0
-                terms = terms[heavy]
-                if len(terms) == 0:
-                    continue
-                pairs = texts[heavy].astype(np.int64) << 32 | passages[heavy]
-                first = np.flatnonzero(np.diff(pairs, prepend=-1))
-                value = weights[terms][:, None]
-                latent = np.add.reduceat(value * basis[terms], first)
-                rows_of = np.repeat(latent, np.diff(first, append=len(pairs)), axis=0)
-                order = np.argsort(terms, kind="stable")
-                head = np.flatnonzero(np.diff(terms[order], prepend=-1))
-                out[terms[order][head]] += np.add.reduceat((value * rows_of)[order], head)
+                pairs = texts.astype(np.int64) << 32 | passages
+                for _, own, counts in _counted(np.cumsum(np.diff(pairs, prepend=pairs[0]) != 0), terms):
+                    out[own] += counts.T @ (counts @ weighted[own])
+        out *= weights[:, None]
         yield pd.DataFrame({"sums": [out.tobytes()]})
 
     sums = hits.select("places", "terms").mapInPandas(part, "sums binary")
@@ -162,34 +190,52 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def leaks_in_text(places: np.ndarray, terms: np.ndarray, vectors: np.ndarray, heavy: np.ndarray,
+def shared_runs(places: np.ndarray, terms: np.ndarray, bench: Benchmark) -> tuple[np.ndarray, np.ndarray]:
+    """(places, items): where a text has runs of an item's words, for items with enough of them."""
+    runs = word_runs(terms)
+    low, high = np.searchsorted(bench.runs, runs), np.searchsorted(bench.runs, runs, "right")
+    n = high - low
+    at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+    items = bench.run_items[at]
+    known, times = np.unique(bench.run_items[np.unique(at)], return_counts=True)
+    enough = [i for i, k in zip(known.tolist(), times.tolist()) if k >= len(bench.whole[i]) // WORDS_PER_RUN]
+    chosen = np.isin(items, enough)
+    return np.repeat(places[: len(runs)], n)[chosen], items[chosen]
+
+
+def leaks_in_text(places: np.ndarray, terms: np.ndarray, vectors: np.ndarray,
                   near_items: np.ndarray, bench: Benchmark) -> dict[int, tuple[float, float, bool]]:
     """Leaked items of one text: item number -> (share of its words, cosine, answer found)."""
-    own = np.flatnonzero(heavy[terms])
     found: dict[int, tuple[float, float, bool]] = {}
-    if len(own) < MIN_SHARED:
-        return found
     step = PASSAGE_WORDS // 2
-    at = places[own]
-    starts = np.unique(np.concatenate([at // step, np.maximum(at // step - 1, 0)])) * step
-    low, high = np.searchsorted(at, starts), np.searchsorted(at, starts + PASSAGE_WORDS)
-    enough = high - low >= MIN_SHARED
-    starts, low, high = starts[enough], low[enough], high[enough]
-    for i in range(0, len(starts), 512):
-        base, end = low[i : i + 512], high[i : i + 512]
-        if len(base) == 0:
-            break
-        sums = np.cumsum(vectors[terms[own[base[0] : end[-1]]]], axis=0, dtype=np.float64)
-        sums = np.vstack([np.zeros(sums.shape[1]), sums])
-        cosines = _unit(sums[end - base[0]] - sums[base - base[0]]).astype(np.float32) @ near_items.T
-        for passage, item in zip(*np.nonzero(cosines >= NEAR)):
-            words = bench.items[item]
-            start = starts[i + passage]
+    # A passage is two blocks of words, and each block is in two passages.
+    blocks, rows = np.unique(places // step, return_inverse=True)
+    latent = np.zeros((len(blocks) + 1, vectors.shape[1]), np.float32)
+    for part, own, counts in _counted(rows, terms):
+        latent[part] = counts @ vectors[own]
+
+    def block(number: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(blocks, number), len(blocks) - 1)
+        return latent[np.where(blocks[at] == number, at, -1)]
+
+    run_places, run_items = shared_runs(places, terms, bench)
+    run_blocks = run_places // step
+    numbers = np.unique(np.concatenate([blocks, np.maximum(blocks - 1, 0)]))
+    for i in range(0, len(numbers), 512):
+        some = numbers[i : i + 512]
+        cosines = _unit(block(some) + block(some + 1)) @ near_items.T
+        near = cosines >= NEAR
+        here = (run_blocks >= some[0]) & (run_blocks <= some[-1])
+        near[np.searchsorted(some, run_blocks[here]), run_items[here]] = True
+        for passage, item in zip(*np.nonzero(near)):
+            words, answer = bench.items[item], bench.answers[item]
+            start, reach = some[passage] * step, 2 * len(bench.whole[item])
             # The item may begin before the passage or end after it.
-            around = slice(*np.searchsorted(places, [start - 2 * len(words), start + PASSAGE_WORDS + 2 * len(words)]))
+            around = slice(*np.searchsorted(places, (start - reach, start + PASSAGE_WORDS + reach)))
             nearby = terms[around].tolist()
+            if sum(map(set(nearby).__contains__, words)) < PARAPHRASE_SHARE * len(words):
+                continue
             share = common_length(words, nearby) / len(words)
-            answer = bench.answers[item]
             answered = common_length(answer, nearby) == len(answer)
             if share >= SAME_SHARE or share >= PARAPHRASE_SHARE and answered:
                 found[int(item)] = max(found.get(int(item), (0.0, 0.0, False)),
@@ -201,8 +247,8 @@ def find_leaks(df: DataFrame, bench: Benchmark, text: str = "text", key: str = "
     """(key, item, share, cosine, answered): a row for every text and item that it leaks.
 
     Clean texts, null and empty ones among them, have no row; repeated rows have one each.
-    ``item`` is the item's id as a string and ``share`` the part of its telling words that
-    the text holds in order.
+    ``item`` is the item's id as a string and ``share`` the part of the words it is compared by
+    that the text holds in order.
     """
     schema = df.select(column(key).alias(key)).schema.add("item", "string").add("share", "double") \
         .add("cosine", "double").add("answered", "boolean")
@@ -214,13 +260,12 @@ def find_leaks(df: DataFrame, bench: Benchmark, text: str = "text", key: str = "
         return df.sparkSession.createDataFrame([], schema)
     vectors = latent_space(hits, weights)
     near_items = _unit(np.array([vectors[item].sum(0) for item in bench.items]))
-    heavy = weights > 0
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in returning_memory(batches):
             rows = [(own, str(bench.ids[item]), *how)
                     for own, places, terms in zip(batch["key"], batch["places"], batch["terms"])
-                    for item, how in leaks_in_text(places, terms, vectors, heavy, near_items, bench).items()]
+                    for item, how in leaks_in_text(places, terms, vectors, near_items, bench).items()]
             yield pd.DataFrame(rows, columns=schema.names)
 
     return hits.mapInPandas(search, schema)
