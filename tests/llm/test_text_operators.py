@@ -214,21 +214,22 @@ def test_leaks_are_found_and_clean_texts_are_not(spark, data_root):
     assert latent_leaks.common_length([1, 2, 3, 4], [9, 2, 1, 3, 4]) == 3
 
 
-def test_items_are_found_however_often_they_are_copied(spark):
+def test_items_are_found_however_often_they_are_copied_or_repeated(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices(string.ascii_lowercase, k=5)) for _ in range(900)]
     say = lambda n: " ".join(rng.choices(words, k=n))
-    items = [say(20) for _ in range(30)]
+    passage = say(40)
+    items = [say(20) for _ in range(30)] + [say(20)] * 4 + [f"{passage} {say(6)}" for _ in range(4)]
     bench = latent_leaks.read_benchmark(spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert len(bench.ids) == len(items)
-    held = lambda i: [0] * (i % 3 == 0)
+    held = lambda i: [0] * (i % 3 == 0) + [30] * (i % 50 == 1) + [34] * (i % 50 == 2)
     texts = [(i, " ".join([say(100), *(items[k] for k in held(i)), say(100)])) for i in range(600)]
     found = latent_leaks.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), bench).collect()
     got = {(r.doc_id, int(r.item)) for r in found}
     for i, _ in texts:
         for k in held(i):
             assert (i, k) in got
-    assert not any(i % 3 for i, _ in got)
+    assert not any(i % 3 and i % 50 not in (1, 2) for i, _ in got)
 
 
 def test_pipeline_keeps_columns_and_only_clean_documents(spark, data_root):

@@ -27,6 +27,7 @@ from tidemark.session import bounded_rows, checkpoint
 
 MAX_ITEMS = 20_000
 COMMON_IN_ITEMS = 0.05  # a word in more of the items than this says little about one
+TELLING_SHARE = 1 / 3  # an item with fewer telling words than this is compared by all its words
 COMMON_IN_TEXTS = 0.02  # a word in more of the texts than this has its weight cut to
 COMMON_WEIGHT = 0.1  # so much of it
 PASSAGE_WORDS = 64
@@ -49,7 +50,7 @@ def normal_words(text: str | None) -> list[bytes]:
 
 @dataclass
 class Benchmark:
-    """Items as lists of term numbers; ``terms`` are the words that tell items apart.
+    """Items as lists of term numbers; ``terms`` are all of their words.
 
     ``items`` holds the words that a text is compared by, ``whole`` all words. Every run of
     three words is in ``runs``, sorted, with its item in ``run_items``.
@@ -74,19 +75,26 @@ def read_benchmark(df: DataFrame, text: str = "text", key: str = "item_id",
                    answer: str | None = None) -> Benchmark:
     """Bring an evaluation set to the driver; more than ``MAX_ITEMS`` items are refused.
 
-    Without an answer column an item's last few telling words stand for its answer. Items
-    without any telling word can't be found and are left out.
+    Without an answer column an item's last few telling words stand for its answer. Words in
+    many different items don't tell; an item made of little else is compared by all its words.
+    Only items without any word are left out.
     """
     chosen = [column(key), column(text), *([column(answer)] if answer else [])]
     rows = sorted(bounded_rows(df.select(*chosen), MAX_ITEMS, "the benchmark"), key=str)
     texts = [[w for w in normal_words(r[1]) if w] for r in rows]
-    times = Counter(w for words in texts for w in set(words))
-    most = max(2, COMMON_IN_ITEMS * len(texts))
-    terms = {w: i for i, w in enumerate(sorted(w for w, n in times.items() if n <= most))}
-    texts = [[w for w in words if w in terms] for words in texts]
+    different = set(map(tuple, texts))
+    times = Counter(w for words in different for w in set(words))
+    most = max(2, COMMON_IN_ITEMS * len(different))
+    terms = {w: i for i, w in enumerate(sorted(times))}
+    telling = {terms[w] for w, n in times.items() if n <= most}
+
+    def compared(words: list[int], least: float) -> list[int]:
+        chosen = [w for w in words if w in telling]
+        return chosen if len(chosen) > least * len(words) else words
+
     kept = [(r, [terms[w] for w in words]) for r, words in zip(rows, texts) if words]
-    items = [words for _, words in kept]
-    given = [[terms[w] for w in normal_words(r[2]) if w in terms] if answer else [] for r, _ in kept]
+    items = [compared(words, TELLING_SHARE) for _, words in kept]
+    given = [compared([terms[w] for w in normal_words(r[2]) if w in terms], 0) if answer else [] for r, _ in kept]
     pairs = [(run, i) for i, (_, words) in enumerate(kept) for run in set(word_runs(words).tolist())]
     runs = np.array(sorted(pairs), np.int64).reshape(-1, 2)
     return Benchmark(
