@@ -165,6 +165,24 @@ def test_quality_counts_equal_plain_counts(documents):
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
 
 
+def made_up_data_and_prose(documents):
+    """Random bytes as base64 in lines, and English documents one after the other."""
+    data = base64.encodebytes(random.Random(4).randbytes(60_000))
+    prose = " ".join(r.text for r in documents.where("lang = 'en' and text is not null").orderBy("doc_id").limit(60).collect())
+    return data, prose.encode()
+
+
+def test_encoded_data_is_not_kept_alone_or_beside_prose(documents):
+    import zstandard
+
+    compress = zstandard.ZstdCompressor(level=quality_rules.LEVEL).compress
+    data, prose = made_up_data_and_prose(documents)
+    for size in (300, 500, 700, 1000, 1900, 2047, 2048, 3000, 4095, 20_000):
+        assert not quality_rules.compression(data[:size], compress)[2]
+        assert quality_rules.compression(prose[:size], compress)[2]
+    assert not quality_rules.compression(prose[:20_480] + data[:20_480], compress)[2]
+
+
 def test_near_duplicate_groups_equal_all_pairs(documents, odd):
     for df in (documents, odd):
         prints = {r.doc_id: simhash_dedup.simhash(r.text, 3) for r in df.collect()}

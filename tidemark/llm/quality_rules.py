@@ -2,7 +2,8 @@
 
 A text that a general compressor shrinks far more than prose repeats itself; one that it
 hardly shrinks is encoded data or noise. Short texts compress worse than long ones, so
-each length has limits of its own. Fixed chunks are judged as well, because one bad
+each length has limits of its own; the upper ones lie just below what base64 of random bytes
+reaches, which leaves room for prose in scripts of several bytes a letter. Fixed chunks are judged as well, because one bad
 stretch hides in the ratio of a long text.
 """
 
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.text import add_fields, column, returning_memory, split_words
 
 # From so many bytes on: the least and the most that compressed size / size may be.
-BANDS = ((0, 0.0, 9.0), (256, 0.38, 0.95), (512, 0.33, 0.85), (1024, 0.28, 0.78),
-         (4096, 0.22, 0.74), (16384, 0.18, 0.72))
+BANDS = ((0, 0.0, 9.0), (256, 0.38, 0.86), (384, 0.38, 0.83), (512, 0.33, 0.8), (768, 0.33, 0.785),
+         (1024, 0.28, 0.76), (2048, 0.28, 0.75), (4096, 0.22, 0.74), (16384, 0.18, 0.72))
 CHUNK_BYTES = 2048
-CHUNK_BAND = (0.25, 0.78)
+CHUNK_BAND = (0.25, 0.76)
 CHUNK_SHARE = 0.3
 LEVEL = 3
 
