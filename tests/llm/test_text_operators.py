@@ -183,6 +183,16 @@ def test_encoded_data_is_not_kept_alone_or_beside_prose(documents):
     assert not quality_rules.compression(prose[:20_480] + data[:20_480], compress)[2]
 
 
+def test_the_end_of_a_text_is_judged_too(documents):
+    import zstandard
+
+    compress = zstandard.ZstdCompressor(level=quality_rules.LEVEL).compress
+    data, prose = made_up_data_and_prose(documents)
+    for clean, bad in ((4096, 2047), (2047, 2048), (2600, 2600)):
+        assert not quality_rules.compression(prose[:clean] + data[:bad], compress)[2]
+        assert quality_rules.compression(prose[: clean + bad], compress)[2]
+
+
 def test_near_duplicate_groups_equal_all_pairs(documents, odd):
     for df in (documents, odd):
         prints = {r.doc_id: simhash_dedup.simhash(r.text, 3) for r in df.collect()}

@@ -23,6 +23,7 @@ from tidemark.llm.text import add_fields, column, returning_memory, split_words
 BANDS = ((0, 0.0, 9.0), (256, 0.38, 0.86), (384, 0.38, 0.83), (512, 0.33, 0.8), (768, 0.33, 0.785),
          (1024, 0.28, 0.76), (2048, 0.28, 0.75), (4096, 0.22, 0.74), (16384, 0.18, 0.72))
 CHUNK_BYTES = 2048
+CHUNK_STEP = 512  # chunks overlap, so that a bad stretch fills some wherever it begins
 CHUNK_BAND = (0.25, 0.76)
 CHUNK_SHARE = 0.3
 LEVEL = 3
@@ -71,14 +72,19 @@ def repeated_lines(text: str) -> int:
 
 
 def compression(raw: bytes, compress) -> tuple[float, float, bool]:
-    """Ratio of the whole text, share of its chunks out of band, and whether both pass."""
+    """Ratio of the whole text, share of it in chunks out of band, and whether both pass."""
     if not raw:
         return 0.0, 0.0, True
     ratio = len(compress(raw)) / len(raw)
     low, high = next(band[1:] for band in reversed(BANDS) if len(raw) >= band[0])
-    chunks = [len(compress(raw[i : i + CHUNK_BYTES])) / CHUNK_BYTES
-              for i in range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not CHUNK_BAND[0] <= c <= CHUNK_BAND[1] for c in chunks) / max(1, len(chunks))
+    last = len(raw) - CHUNK_BYTES
+    bad = end = 0
+    for start in [*range(0, last, CHUNK_STEP), last] if last >= 0 else []:
+        chunk = len(compress(raw[start : start + CHUNK_BYTES])) / CHUNK_BYTES
+        if not CHUNK_BAND[0] <= chunk <= CHUNK_BAND[1]:
+            bad += start + CHUNK_BYTES - max(start, end)
+            end = start + CHUNK_BYTES
+    bad /= len(raw)
     return ratio, bad, low <= ratio <= high and bad <= CHUNK_SHARE
 
 
