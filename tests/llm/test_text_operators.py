@@ -219,6 +219,28 @@ def test_license_labels_and_suppression():
     assert scan("Accby all right reserved")[1:6] == (0, None, None, "", "")
 
 
+LICENSE_LINES = """agpl: AGPL|agpl-3: AGPL-3.0-only|agpl-3: GNU AGPL v3|lgpl: LGPL|lgpl-2.1: LGPL-2.1-or-later
+lgpl-3: LGPLv3|gpl: GPL|gpl-2: GPLv2|gpl-3: GPL 3|gpl-3: GPL-3.0-only|gpl-2: GPL-2.0-or-later|gpl-3: GPL version 3
+gfdl-1.3: GFDL-1.3-only|cc-by-4.0: CC-BY-4.0|cc-by-sa-3.0: CC-BY-SA-3.0|cc-by-nc-4.0: CC-BY-NC-4.0
+cc-by-nd-4.0: CC-BY-ND-4.0|cc-by-nc-sa-4.0: CC-BY-NC-SA-4.0|cc-by-nc-nd-4.0: CC-BY-NC-ND-4.0|cc0-1.0: CC0-1.0
+apache-2.0: Apache-2.0|apache-2.0: Apache License, Version 2.0|mpl-2.0: MPL-2.0|epl-2.0: EPL-2.0|eupl-1.2: EUPL-1.2
+cddl-1.0: CDDL-1.0|cpl-1.0: CPL-1.0|bsl-1.0: BSL-1.0|bsd: BSD-3-Clause|bsd: BSD-2-Clause|bsd: 3-clause BSD|artistic-2.0: Artistic-2.0
+ofl-1.1: OFL-1.1|odbl-1.0: ODbL-1.0|unlicense: Unlicense|wtfpl: WTFPL|ms-pl: MS-PL|python-2.0: PSF-2.0"""
+
+
+def test_every_license_is_found_by_its_identifier_in_each_wording():
+    scan = license_rules._scanner().scan
+    labels = lambda text: set(scan(text)[5].split(","))
+    lines = [line.split(": ", 1) for line in LICENSE_LINES.replace("\n", "|").split("|")]
+    for label, name in lines:
+        for text in (f"SPDX-License-Identifier: {name}", f"This is released under the {name}.", f"See {name} here"):
+            assert label in labels(text), text
+    for name in ("MIT", "ISC", "Zlib", "PostgreSQL", "OpenSSL", "BSD", "Apache"):
+        for text in (f"SPDX-License-Identifier: {name}", f"It is licensed under {name}", f"the {name} License"):
+            assert name.lower() in labels(text), text
+        assert labels(f"we met at {name} today") == {""}
+
+
 def test_removed_passages_equal_a_plain_search(documents, odd):
     for df in (documents, odd.dropDuplicates(["doc_id"])):
         words = {r.doc_id: (r.text or "").encode().split() for r in df.collect()}

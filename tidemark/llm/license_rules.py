@@ -24,13 +24,14 @@ PHRASES = (("cc by", "cc-by"), ("general public license", "gpl"), ("all rights r
 
 # Licenses from the most to the least specific name: label, keyword, name, versions.
 LICENSES = (
-    ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e |agpl(?:v| v)?", ("1", "3")),
+    ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e ", ("1", "3")),
+    ("agpl", "agpl", r"(?:gnu )?agpl ?", ("1", "3")),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e ", ("2 1", "3")),
     ("lgpl", "library", r"(?:gnu )?library general public licen[sc]e ", ("2",)),
-    ("lgpl", "lgpl", r"(?:gnu )?lgpl(?:v| v)?", ("2 1", "3")),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl ?", ("2 1", "2", "3")),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e ", ("1 1", "1 2", "1 3")),
     ("gpl", "general public", r"(?:gnu )?general public licen[sc]e ", ("1", "2", "3")),
-    ("gpl", "gpl", r"(?:gnu )?gpl(?:v| v)?", ("1", "2", "3")),
+    ("gpl", "gpl", r"(?:gnu )?gpl ?", ("1", "2", "3")),
     ("cc-by-nc-nd", "cc by", r"cc by nc nd ", ("2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc-sa", "cc by", r"cc by nc sa ", ("2 0", "2 5", "3 0", "4 0")),
     ("cc-by-nc", "cc by", r"cc by nc ", ("2 0", "2 5", "3 0", "4 0")),
@@ -66,8 +67,39 @@ LICENSES = (
     ("openssl", "openssl", r"openssl licen[sc]e ", ()),
 )
 
+# Short names that mean a license wherever they stand with a version or after a wording, but
+# may be a name of something else alone: label, keyword, identifier, versions.
+IDENTIFIERS = (
+    ("apache", "apache", r"apache ", ("1 0", "1 1", "2 0")),
+    ("mpl", "mpl", r"mpl ", ("1 0", "1 1", "2 0")),
+    ("epl", "epl", r"epl ", ("1 0", "2 0")),
+    ("eupl", "eupl", r"eupl ", ("1 0", "1 1", "1 2")),
+    ("cddl", "cddl", r"cddl ", ("1 0", "1 1")),
+    ("cpl", "cpl", r"cpl ", ("1 0",)),
+    ("bsl", "bsl", r"bsl ", ("1 0",)),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl ", ("1 1", "1 2", "1 3")),
+    ("artistic", "artistic", r"artistic ", ("1 0", "2 0")),
+    ("ofl", "ofl", r"(?:sil )?ofl ", ("1 0", "1 1")),
+    ("odbl", "odbl", r"odbl ", ("1 0",)),
+    ("python", "psf", r"psf ", ("2 0", "2")),
+    ("bsd", "bsd", r"bsd ", ("[0-4] clause",)),
+    ("bsd", "bsd", r"[0-4] clause bsd ", ()),
+    ("mit", "mit", r"mit ", ("0",)),
+    ("isc", "isc", r"isc ", ()),
+    ("zlib", "zlib", r"zlib ", ()),
+    ("postgresql", "postgresql", r"postgresql ", ()),
+    ("unlicense", "unlicense", r"unlicense ", ()),
+    ("wtfpl", "wtfpl", r"wtfpl ", ()),
+    ("ms-pl", "ms pl", r"ms pl ", ()),
+    ("ms-pl", "ms rl", r"ms rl ", ()),
+    ("openssl", "openssl", r"openssl ", ()),
+)
+# Those that mean nothing but a license, also alone.
+ALONE = {"mpl", "eupl", "cddl", "gfdl", "odbl", "wtfpl", "unlicense", "ms pl", "ms rl"}
+
 # Each license gives a rule for every wording around its name, surest first.
 GRANT = r"(?:(?:is|are|be) )?(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?"
+LATER = r"(?:only |or (?:any )?later (?:version )?)?"
 WORDINGS = ((1.0, r"spdx licen[sc]e identifier "), (0.95, GRANT), (0.6, ""))
 
 # Sentences that stand for a license or a right without its name: label, keyword, pattern, score.
@@ -104,9 +136,18 @@ def signature_rules() -> tuple[Rule, ...]:
     for label, keyword, name, versions in LICENSES:
         for score, wording in WORDINGS:
             for version in versions:
-                exact = rf"{wording}(?:{name})(?:(?:version |v ?))?{version} (?:or (?:any )?later (?:version )?)?"
+                exact = rf"{wording}(?:{name})(?:licen[sc]e )?(?:version |v ?)?{version} (?:0 )?{LATER}"
                 found.append((f"{label}-{version.replace(' ', '.')}", keyword, exact, score))
-            found.append((label, keyword, f"{wording}(?:{name.rstrip('?') if versions else name})", score * 0.9))
+            # An optional space belongs to names that a version may follow at once.
+            found.append((label, keyword, f"{wording}(?:{name.removesuffix('?')})", score * 0.9))
+    for label, keyword, name, versions in IDENTIFIERS:
+        for score, wording in WORDINGS:
+            for version in versions:
+                exact = rf"{wording}{name}(?:version |v ?)?{version} (?!\d){LATER}"
+                versioned = label if "clause" in version or version == "0" else f"{label}-{version.replace(' ', '.')}"
+                found.append((versioned, keyword, exact, score))
+            if wording or keyword in ALONE or not versions and "clause" in name:
+                found.append((label, keyword, wording + name, score * 0.9))
     return tuple(Rule(i, *rule) for i, rule in enumerate(found))
 
 
