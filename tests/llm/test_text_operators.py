@@ -103,6 +103,18 @@ def test_random_strings_are_secrets_and_names_are_not(spark):
     assert [r.text for r in secret_scan.redact_secrets(df).orderBy("doc_id").collect()] == ["see [secret] there", texts[1][1]]
 
 
+def test_random_letters_are_secrets_and_long_words_are_not(spark):
+    """The keys are made up for the test."""
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(string.ascii_letters, k=n)) for n in (20, 24, 32, 40) for _ in range(25)]
+    names = ["Donaudampfschifffahrtsgesellschaft", "internationalization", "getUserAccountSettingsFromDatabase",
+             "state-of-the-art-technology", "/usr/share/applications/default", "MAXIMUM_NUMBER_OF_CONNECTIONS"]
+    df = spark.createDataFrame(list(enumerate(keys + names * 20)), "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.scan_secrets(df).collect() if r.extra}
+    assert len(found & set(range(len(keys)))) >= 0.95 * len(keys)
+    assert not found - set(range(len(keys)))
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark, odd, documents):
     import sentencepiece
 

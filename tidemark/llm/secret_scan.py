@@ -1,7 +1,7 @@
 """Secret scans: known credential forms, and strings that pass for random.
 
 Keys and tokens are drawn at random, names and paths are not. Every long string with
-digits is therefore tested for randomness in the encoding its characters suggest: are the
+letters is therefore tested for randomness in the encoding its characters suggest: are the
 letters of the alphabet equally frequent (chi-squared), do high and low ones alternate as
 often as chance has it (runs), is a letter independent of the one before (serial
 correlation)? Fisher's method makes one p-value of the three.
@@ -10,7 +10,8 @@ A string counts as ordinary once randomness is rejected. How small a p-value tha
 set for each length class by the Benjamini-Hochberg procedure over all strings found, so
 that of those taken for ordinary at most ``fdr`` are expected to be random after all.
 Short strings can't be rejected as surely as long ones, and a common limit would let them
-decide for all. Everything here is built from Spark SQL functions.
+decide for all. Strings of letters alone are held against both cases, which words and names
+don't mix at random; a random one in lower case only can't be told from words. Everything here is built from Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ CANDIDATE = "[A-Za-z0-9+/_-]{20,}"
 ENCODINGS = (
     ("hex", "^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"),
     ("base32", "^[A-Z2-7]+$", string.ascii_lowercase + "234567"),
+    ("letters", "^[A-Za-z]+$", string.ascii_uppercase + string.ascii_lowercase),
     ("base36", "^([0-9a-z]+|[0-9A-Z]+)$", string.digits + string.ascii_lowercase),
     ("base64", "", string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"),
 )
@@ -77,7 +79,7 @@ def randomness(tokens: DataFrame) -> DataFrame:
     encoding = F.lit(len(ENCODINGS) - 1)
     for i in range(len(ENCODINGS) - 2, -1, -1):
         encoding = F.when(found.rlike(ENCODINGS[i][1]), i).otherwise(encoding)
-    wide = F.col("encoding") == len(ENCODINGS) - 1
+    wide = F.col("encoding").isin([i for i, e in enumerate(ENCODINGS) if e[2] != e[2].lower()])
     plain = F.translate(F.when(wide, found).otherwise(F.lower(found)), "-_", "+/")
     alphabets = F.array(*(F.lit(e[2]) for e in ENCODINGS))
     size, n = F.length("alphabet").cast("double"), F.length("plain").cast("double")
@@ -143,7 +145,7 @@ def scan_secrets(df: DataFrame, text: str = "text", key: str = "doc_id", fdr: fl
     body = F.coalesce(column(text), F.lit(""))
     base = F.concat(*(find_spans(F.col("body"), pattern, kind, i) for i, (kind, pattern) in enumerate(KINDS)))
     long_enough = lambda s: (s["kind"] != "assign") | (F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= ASSIGNED_CHARS)
-    spare = F.filter(find_spans(F.col("body"), CANDIDATE, "random", len(KINDS)), lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]"))
+    spare = F.filter(find_spans(F.col("body"), CANDIDATE, "random", len(KINDS)), lambda s: s["found"].rlike("[A-Za-z]"))
     rows = df.select(column(key).alias("key"), body.alias("body")).select(
         "key", F.filter(base, long_enough).alias("base"), spare.alias("spare"))
     rows = rows.select("key", "base", F.filter("spare", lambda s: ~F.exists(
