@@ -15,6 +15,7 @@ from tidemark.llm import (
     language_id,
     latent_leaks,
     license_rules,
+    merkle_manifest,
     quality_rules,
     repeated_passages,
     secret_scan,
@@ -125,3 +126,23 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, by source, and a test of what it detects.
+
+    (doc_id, leaf, subroot, root, proof_sha256, folded_root, verified): for the half of the
+    documents whose id has an even CRC-32, the proof is checked against a text that has lost its
+    line breaks. ``verified`` is false where that made a difference.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    damaged = F.when(altered, merkle_manifest.digest_of(*map(F.col, fields), F.replace("text", F.lit("\n"), F.lit(""))))
+    made = merkle_manifest.build_manifest(
+        read(spark, data_dir, "documents"), merkle_manifest.digest_of(*map(F.col, [*fields, "text"])),
+        keep={"damaged": damaged})
+    siblings = F.flatten(F.transform("siblings", lambda s: F.array(s["before"], s["after"])))
+    folded = merkle_manifest.fold(F.coalesce("damaged", "leaf"), F.col("siblings"))
+    return made.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, "").cast("binary"), 256).alias("proof_sha256"),
+        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
