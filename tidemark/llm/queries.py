@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     language_id,
     latent_leaks,
+    lexical_search,
     license_rules,
     merkle_manifest,
     quality_rules,
@@ -146,3 +147,8 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return made.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, "").cast("binary"), 256).alias("proof_sha256"),
         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(item_id, rank, doc_id, score): the ten documents that match each benchmark item best."""
+    return lexical_search.search_texts(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
