@@ -17,6 +17,7 @@ from tidemark.llm import (
     lexical_search,
     license_rules,
     merkle_manifest,
+    minhash_dedup,
     quality_rules,
     repeated_passages,
     secret_scan,
@@ -152,3 +153,9 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """(item_id, rank, doc_id, score): the ten documents that match each benchmark item best."""
     return lexical_search.search_texts(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept): groups of documents that share at least 85% of
+    their five-word shingles, and the one of each group that stays."""
+    return minhash_dedup.group_similar(read(spark, data_dir, "documents"))
