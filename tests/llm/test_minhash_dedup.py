@@ -68,8 +68,8 @@ def test_signatures_estimate_similarity_and_pairs_meet():
     far = 0
     for _ in range(300):
         every = pick.integers(0, 1 << 63, 400, np.uint64)
-        a, b = minhash_dedup.signatures([np.sort(every[:370]), np.sort(every[30:])]).view(np.uint16)
-        far += (a != b).sum()
+        a, b = minhash_dedup.signatures([np.sort(every[:370]), np.sort(every[30:])])
+        far += sum((int(x) >> 15 * p) % (1 << 15) > 0 for x in a ^ b for p in range(4))
     assert far / 300 / 32 == pytest.approx(0.15, abs=0.015)
 
 
