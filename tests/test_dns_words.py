@@ -32,6 +32,7 @@ def test_tokens_follow_single_space_split(spark, text, expected):
 
 @pytest.mark.parametrize("line,client,target,n", [
     ("", "", None, 1),
+    (",,,", None, None, 0),
     ("1.2.3.4,x", "1.2.3.4", None, 2),
     ("1.2.3.4,x,x,host", "1.2.3.4", "host", 4),
     ("1.2.3.4,x,x,9.9.9.9,,,", "1.2.3.4", "9.9.9.9", 4),

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tidemark.operators import validate as V
-from tidemark.plans import dns, logs, words
+from tidemark.plans import dns, logs, recharge, words
 from tidemark.session import fresh_dir
 
 JOBS = [logs.classify_records, logs.verdict_counts_by_date, logs.unknown_keys_report,
@@ -53,3 +53,11 @@ def test_isolated_branches_scan_the_input_once(spark, data_root):
     # The watch list is a table of its own; the lines are read once.
     assert len(re.findall(r"FileScan parquet \[[^\]]*\bline#", final)) == 1
     assert "ReusedExchange" in final
+
+
+def test_loads_read_the_rows_of_their_own_date(spark, data_root):
+    typed = recharge.typed_deliveries(spark, os.path.join(data_root, "sf0.001"))
+    one = typed.where("log_date = '2026-10-04' and attempt = 2")
+    files = {r.f for r in one.select("_metadata.file_path").selectExpr("file_path as f").distinct().collect()}
+    assert files and all("log_date=2026-10-04/attempt=2/" in f for f in files)
+    assert "PartitionFilters: [isnotnull(log_date" in _plan(one)

@@ -42,10 +42,10 @@ def test_dns_fields_match_java_split(spark, batch):
     got = {r.req_id: (r.client_ip, r.target_ip, r.n_fields) for r in dns_ops.parse_lines(df).collect()}
     for i, t in enumerate(batch):
         parts = split_like_java(t, ",")
-        want_client = parts[0] if parts else ""
+        want_client = parts[0] if parts else None
         want_target = parts[3] if len(parts) >= 4 else None
         assert got[i][:2] == (want_client, want_target), repr(t)
-        assert got[i][2] == max(len(parts), 1), repr(t)
+        assert got[i][2] == len(parts), repr(t)
 
 
 rows = st.lists(st.tuples(st.sampled_from(["t1", "t-2", "t,3", "t4"]), st.sampled_from(["p1", "p2", "p3", "p 4", ""])),

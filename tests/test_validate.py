@@ -39,6 +39,14 @@ EDGE_CASES = [
     (BASE.replace("6.00", "6.505"), "role_recharge"),
     (BASE.replace("6.00", "123456789.12"), "role_recharge"),
     (BASE.replace("6.00", "9223372036854775808"), "role_recharge"),
+    (BASE.replace("6.00", "1" * 38), "role_recharge"),
+    (BASE.replace("6.00", "-" + "1" * 39), "role_recharge"),
+    (BASE.replace("6.00", "1" * 400), "role_recharge"),
+    (BASE.replace("6.00", "1." + "3" * 41), "role_recharge"),
+    (BASE.replace("6.00", "1" * 40 + ".5"), "role_recharge"),
+    (BASE.replace("6.00", "1" * 41 + "e0"), "JSON_FIELD_TYP_ERR"),
+    (BASE.replace("6.00", "6E0"), "JSON_FIELD_TYP_ERR"),
+    (BASE.replace('"acer_count":60', '"acer_count":' + "6" * 41), "JSON_FIELD_TYP_ERR"),
     ("", "JSON_SYNTAX_ERR"),
     (" ", "JSON_SYNTAX_ERR"),
     (BASE[:-1], "JSON_SYNTAX_ERR"),

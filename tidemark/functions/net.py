@@ -11,10 +11,11 @@ def fields(line: Column) -> Column:
 
     Trailing empty fields are not counted (the usual ``String.split`` rule): the
     line's trailing commas are removed before splitting. A line without commas is
-    one field, so the empty line gives ``['']``.
+    one field, so the empty line gives ``['']``; a line of commas only has no field.
     """
     trimmed = F.rtrim(line, F.lit(","))
-    return F.split(trimmed, ",", -1)
+    only_commas = (line != "") & (trimmed == "")
+    return F.when(only_commas, F.array().cast("array<string>")).otherwise(F.split(trimmed, ",", -1))
 
 
 def field(parts: Column, i: int) -> Column:

@@ -81,6 +81,10 @@ class Registry:
         """Build a registry from ``{event: [(field, type), ...]}`` in schema order."""
         return cls({e: tuple(Field(n, t, i) for i, (n, t) in enumerate(fs)) for e, fs in spec.items()})
 
+    def with_field(self, name: str, type: str) -> "Registry":
+        """The same events with one more field after the last of each."""
+        return Registry({e: (*fs, Field(name, type, fs[-1].pos + 1 if fs else 0)) for e, fs in self.events.items()})
+
     @property
     def names(self) -> list[str]:
         return sorted(self.events)

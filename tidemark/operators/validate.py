@@ -81,21 +81,29 @@ def with_object(lines: DataFrame, line_col: str = "line", key_field: str = DEFAU
 # Per field of the event's (name, type) list, its error code or null: the value is
 # looked up once, then tested. Kinds are read with schema_of_variant: strings are
 # STRING, integer tokens BIGINT (DECIMAL(p,0) beyond 64 bits), fractions DECIMAL(p,s),
-# exponents DOUBLE, JSON null VOID.
+# exponents DOUBLE, JSON null VOID. Numbers of more than 38 digits are DOUBLE too, so where a
+# decimal is due, only the number's own text tells whether it has an exponent.
 _FIELD_CODES = """
 transform(
-  transform({spec}, f -> named_struct('v', try_element_at({obj}, f.name), 't', f.type)),
+  transform({spec}, f -> named_struct('v', try_element_at({obj}, f.name), 't', f.type, 'n', f.name)),
   e -> CASE
     WHEN e.v IS NULL OR is_variant_null(e.v) THEN '{name_err}'
     WHEN CASE e.t
            WHEN 'string' THEN schema_of_variant(e.v) != 'STRING'
            WHEN 'long' THEN schema_of_variant(e.v) != 'BIGINT'
            WHEN 'int' THEN schema_of_variant(e.v) != 'BIGINT' OR try_cast(e.v AS INT) IS NULL
-           ELSE NOT startswith(schema_of_variant(e.v), 'DECIMAL')
+           ELSE NOT startswith(schema_of_variant(e.v), 'DECIMAL') AND (
+             schema_of_variant(e.v) != 'DOUBLE'
+             OR NOT rlike({line}, concat({before_name}, e.n, {plain_number})))
          END THEN '{type_err}'
   END)"""
 
 
+# A field and a number without exponent, as they stand in the line. Quotes within a JSON string
+# are escaped, so this never matches inside a value.
+_BEFORE_NAME, _PLAIN_NUMBER = r'(?<!\\)"\Q', r'\E"\s*:\s*-?[0-9]+(\.[0-9]+)?\s*[,}]'
+
+
 def sql_string(value: str) -> str:
     """A Spark SQL string literal holding ``value`` exactly."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -129,7 +137,8 @@ def verdict_sql(registry: Registry, line: str, obj: str, event: str,
     check_registry(registry)
     names = ", ".join(sql_string(n) for n in registry.names)
     spec = f"try_element_at({registry_spec_sql(registry)}, {event})"
-    codes = _FIELD_CODES.format(spec=spec, obj=obj, name_err=JSON_FIELD_NAME_ERR,
+    codes = _FIELD_CODES.format(spec=spec, obj=obj, line=line, before_name=sql_string(_BEFORE_NAME),
+                                plain_number=sql_string(_PLAIN_NUMBER), name_err=JSON_FIELD_NAME_ERR,
                                 type_err=JSON_FIELD_TYP_ERR)
     syntax = f"'{JSON_SYNTAX_ERR}'"
     if distinguish_blank:

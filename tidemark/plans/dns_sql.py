@@ -5,7 +5,8 @@ under their own names. Used to test the Spark jobs against an independent engine
 FIELDS = """
 fields AS (
   SELECT req_id, log_date, line,
-         string_split(regexp_replace(line, ',+$', ''), ',') AS parts
+         CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS parts
   FROM dns_lines
 ),
 parsed AS (

@@ -1,8 +1,8 @@
 """Loading scenarios for one event table (``role_recharge`` by default).
 
-The accepted, typed rows of every delivery are computed once and checkpointed;
-each scenario then replays its sequence of partition loads from that checkpoint,
-so the raw lines are parsed a single time however many loads follow.
+The accepted, typed rows of every delivery are computed once and stored by date and
+attempt; each scenario then replays its sequence of partition loads from there, so the
+raw lines are parsed a single time and every load reads the rows of its own date only.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import validate as V
 from tidemark.plans import ingest, logs
-from tidemark.session import checkpoint, conf_override, fresh_dir
+from tidemark.session import conf_override, fresh_dir
 from tidemark.sinks import staging
 from tidemark.sinks.staging import check_date
 from tidemark.sinks.tables import LEGACY_PARQUET_CONF
@@ -22,10 +22,15 @@ EVENT = "role_recharge"
 
 
 def typed_deliveries(spark: SparkSession, data_dir: str, event: str = EVENT) -> DataFrame:
-    """(log_date, attempt, typed columns...) of every accepted ``event`` line, checkpointed."""
+    """(typed columns..., log_date, attempt) of every accepted ``event`` line, stored in a
+    folder for each delivery: filters on log_date and attempt open no other."""
     reg = logs.registry(spark, data_dir)
     ok = logs.classified(spark, data_dir, keep_object=True).where(F.col("verdict") == event)
-    return checkpoint(ok.select("log_date", "attempt", *V.typed_columns(reg, event)))
+    path = fresh_dir(spark, "typed")
+    ok.select(*V.typed_columns(reg, event), "log_date", "attempt").hint("rebalance", "log_date", "attempt").write.partitionBy(
+        "log_date", "attempt").parquet(path)
+    schema = reg.struct(event).add("log_date", "string").add("attempt", "integer")
+    return spark.read.schema(schema).parquet(path)
 
 
 def _latest(typed: DataFrame, all_lines: DataFrame) -> DataFrame:

@@ -81,6 +81,12 @@ def bounded_rows(df: DataFrame, cap: int, what: str) -> list:
     return rows
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written ``path`` to its end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def remove_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job has made in this run."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

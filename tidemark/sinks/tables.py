@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.registry import Registry
 from tidemark.session import conf_override
@@ -95,5 +96,18 @@ class EventTables:
         """Add ``rows`` to partition ``date``, keeping what is there."""
         self._insert(event, date, rows, "append", legacy)
 
+    def add_new_fields(self, event: str) -> None:
+        """Give the event's table the columns of its schema that it lacks; stored rows have null there."""
+        have = {c.lower() for c in self.spark.table(self.ensure(event)).columns}
+        new = [f"`{f.name}` {f.sql_type}" for f in self.registry.fields(event) if f.name.lower() not in have]
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name(event)} ADD COLUMNS ({', '.join(new)})")
+
+    def overwrite_partitions(self, event: str, rows: DataFrame) -> None:
+        """Replace every partition that ``rows`` (schema columns and part_dt) holds, and no other."""
+        columns = [*(F.col(f"`{f.name}`") for f in self.registry.fields(event)), "part_dt"]
+        with conf_override(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            rows.select(*columns).hint("rebalance", "part_dt").write.insertInto(self.name(event), overwrite=True)
+
     def read(self, event: str) -> DataFrame:
         return self.spark.table(self.name(event))
