@@ -21,6 +21,7 @@ class Field:
     name: str
     type: str  # 'string', 'int' (32-bit), 'long' (64-bit) or 'decimal(p,s)'
     pos: int
+    optional: bool = False  # counts as part of the schema only in lines that have its key
 
     def spark_type(self) -> T.DataType:
         if self.type == "string":
@@ -85,6 +86,10 @@ class Registry:
         """The same events with one more field after the last of each."""
         return Registry({e: (*fs, Field(name, type, fs[-1].pos + 1 if fs else 0)) for e, fs in self.events.items()})
 
+    def on(self, date: str) -> "Registry":
+        """The schemas valid for a delivery of ``date``."""
+        return self
+
     @property
     def names(self) -> list[str]:
         return sorted(self.events)
@@ -98,3 +103,51 @@ class Registry:
     def table_struct(self, event: str) -> T.StructType:
         """The event table's layout: schema fields in order, then the string partition column."""
         return T.StructType(self.struct(event).fields + [T.StructField("part_dt", T.StringType(), True)])
+
+
+class DatedRegistry(Registry):
+    """Schemas that change from a date on, over one set of tables.
+
+    As a registry it describes the tables: every field that any version has, in the wider of its
+    integer types. Lines are judged by the version that is valid on their delivery date.
+    """
+
+    def __init__(self, versions: dict[str, Registry]):
+        """``versions`` by the date from which they are valid, compared as text."""
+        object.__setattr__(self, "versions", dict(sorted(versions.items())))
+        events: dict[str, dict[str, Field]] = {}
+        for registry in reversed(self.versions.values()):
+            for event, fields in registry.events.items():
+                merged = events.setdefault(event, {})
+                for f in fields:
+                    merged[f.name] = f if f.name not in merged else _wider(event, merged[f.name], f)
+        super().__init__({e: tuple(fs.values()) for e, fs in events.items()})
+
+    @classmethod
+    def from_table(cls, df: DataFrame) -> "DatedRegistry":
+        """Build a registry from rows (valid_from, event_name, field_pos, field_name, field_type,
+        optional); each ``valid_from`` starts a complete version."""
+        rows = bounded_rows(df, MAX_REGISTRY_FIELDS, "schema registry")
+        versions: dict[str, dict[str, dict[int, Field]]] = {}
+        for r in rows:
+            f = Field(r["field_name"], r["field_type"].strip().lower(), int(r["field_pos"]), bool(r["optional"]))
+            known = versions.setdefault(r["valid_from"], {}).setdefault(r["event_name"], {}).setdefault(f.pos, f)
+            if known != f:
+                raise ValueError(f"registry has two fields at {r['event_name']}[{f.pos}]")
+        return cls({date: Registry({e: tuple(fs[p] for p in sorted(fs)) for e, fs in events.items()})
+                    for date, events in versions.items()})
+
+    def on(self, date: str) -> Registry:
+        valid = [registry for start, registry in self.versions.items() if start <= date]
+        if not valid:
+            raise ValueError(f"no schemas are valid on {date}")
+        return valid[-1]
+
+
+def _wider(event: str, a: Field, b: Field) -> Field:
+    """The one of two versions of a field that holds the values of both."""
+    if a.type == b.type or (a.type, b.type) == ("long", "int"):
+        return a
+    if (a.type, b.type) == ("int", "long"):
+        return b
+    raise ValueError(f"{event}.{a.name} changes from {b.type} to {a.type}; one table can't hold both")

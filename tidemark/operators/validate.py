@@ -110,11 +110,11 @@ def sql_string(value: str) -> str:
 
 
 def registry_spec_sql(registry: Registry) -> str:
-    """SQL literal map: event name -> array of (name, type) in schema order."""
+    """SQL literal map: event name -> array of (name, type, optional) in schema order."""
     entries = []
     for name in registry.names:
         fields = ", ".join(
-            f"named_struct('name', {sql_string(f.name)}, 'type', {sql_string(f.type)})"
+            f"named_struct('name', {sql_string(f.name)}, 'type', {sql_string(f.type)}, 'optional', {f.optional})"
             for f in registry.fields(name)
         )
         entries.append(f"{sql_string(name)}, array({fields})")
@@ -122,7 +122,7 @@ def registry_spec_sql(registry: Registry) -> str:
 
 
 def registry_spec(registry: Registry) -> Column:
-    """Literal map column: event name -> array of (name, type) in schema order."""
+    """Literal map column: event name -> array of (name, type, optional) in schema order."""
     return F.expr(registry_spec_sql(registry))
 
 
@@ -137,6 +137,8 @@ def verdict_sql(registry: Registry, line: str, obj: str, event: str,
     check_registry(registry)
     names = ", ".join(sql_string(n) for n in registry.names)
     spec = f"try_element_at({registry_spec_sql(registry)}, {event})"
+    if any(f.optional for fields in registry.events.values() for f in fields):
+        spec = f"filter({spec}, f -> NOT f.optional OR map_contains_key({obj}, f.name))"
     codes = _FIELD_CODES.format(spec=spec, obj=obj, line=line, before_name=sql_string(_BEFORE_NAME),
                                 plain_number=sql_string(_PLAIN_NUMBER), name_err=JSON_FIELD_NAME_ERR,
                                 type_err=JSON_FIELD_TYP_ERR)

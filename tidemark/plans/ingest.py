@@ -116,13 +116,14 @@ def delivery(all_lines: DataFrame, date: str, attempt: int | None = None) -> tup
 
 
 def stage_delivery(lines: DataFrame, registry: Registry, wh: Warehouse, date: str) -> dict[str, int]:
-    """Classify and stage one delivery; return the staged line count per verdict.
+    """Classify one delivery by the schemas valid on its date and stage it; return the staged
+    line count per verdict.
 
     The counts are read back from the staged folder (only its partition column, so
     only file metadata is read). Counting while writing would be cheaper but is not
     safe: a stage re-run after a lost executor would count its lines again.
     """
-    staging.stage_date(V.classify(lines, registry), wh.staging, date)
+    staging.stage_date(V.classify(lines, registry.on(date)), wh.staging, date)
     staged = staging.read_staged(lines.sparkSession, f"{wh.staging}/part_dt={date}")
     # One row for each event and error code.
     return {r["verdict"]: int(r["count"]) for r in staged.groupBy("verdict").count().collect()}
@@ -357,6 +358,25 @@ def replay_log_history(spark: SparkSession, data_dir: str, root: str | None = No
     return table_summary(spark, registry, wh)
 
 
+def replay_by_date(spark: SparkSession, all_lines: DataFrame, registry: Registry, field: str,
+                   root: str | None = None) -> DataFrame:
+    """Backfill under schemas that change from a date on, and report what each date holds.
+
+    (part_dt, verdict, n, n_<field>, sum_event_time): stored rows of each event, those with a
+    value in ``field``, a column that only some versions know, and rejected lines by error code.
+    """
+    wh = new_warehouse(spark, root)
+    backfill(spark, all_lines, registry, wh)
+    target = wh.tables(spark, registry)
+    given = f"n_{field}"
+    found = staging.read_quarantine(spark, wh.staging).groupBy("part_dt", "verdict").agg(
+        F.count("*").alias("n"), F.lit(0).cast("long").alias(given), F.lit(None).cast("long").alias("sum_event_time"))
+    for event in registry.names:
+        found = found.unionByName(target.read(event).groupBy("part_dt", F.lit(event).alias("verdict")).agg(
+            F.count("*").alias("n"), F.count(field).alias(given), F.sum(F.col("event_time").cast("long")).alias("sum_event_time")))
+    return found
+
+
 def event_table_daily_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """After a full backfill: rows and distinct users per event table and date."""
     wh = new_warehouse(spark, root)
