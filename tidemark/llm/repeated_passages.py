@@ -1,8 +1,9 @@
 """Removal of passages that an earlier text already holds.
 
-Every window of words gets a 64-bit hash. Windows are dealt to buckets by hash, packed
-into arrays so that a shuffled row holds thousands of them, and in its bucket a window
-learns the smallest key that has it. A text then gets back only the hashes of its windows
+Every window of words gets a 64-bit hash. Windows are dealt to buckets by the least hash of the
+short runs of words in them, which neighbours mostly share, so a repeated passage goes to
+few buckets. They are packed into arrays, so that a shuffled row holds thousands of them, and in
+its bucket a window learns the smallest key that has it. A text then gets back only the hashes of its windows
 that are not the first of their kind, and drops the words under them.
 """
 
@@ -21,18 +22,28 @@ WINDOW = 13
 TEXTS_AT_ONCE = 2000
 BYTES_PER_BUCKET = 12_000_000
 FACTOR = 0x9E3779B97F4A7C15
-# A bucket is given by the hash modulo their number, so 6 of its 8 bytes tell windows apart there.
-DROPPED_BITS = np.uint64(16)
+# Within a bucket, 7 of the 8 bytes of a hash tell windows apart.
+BYTES = 7
+DROPPED_BITS = np.uint64(64 - 8 * BYTES)
+RUN = 4  # words of the runs that deal a window to its bucket
 
 
-def window_hashes(words: list[bytes], size: int = WINDOW) -> np.ndarray:
-    """A polynomial hash of every run of ``size`` words, put together from runs of 1, 2, 4..."""
+def word_hashes(words: list[bytes]) -> np.ndarray:
     import xxhash
 
-    n = len(words) - size + 1
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(words: list[bytes], size: int = WINDOW) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    return run_hashes(word_hashes(words), size)
+
+
+def run_hashes(run: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial hash of every run of ``size`` words, put together from runs of 1, 2, 4..."""
+    n = len(run) - size + 1
     if n < 1:
         return np.empty(0, np.uint64)
-    run = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     total, done, length = np.zeros(n, np.uint64), 0, 1
     while True:
         power = np.uint64(pow(FACTOR, length, 1 << 64))
@@ -47,14 +58,27 @@ def window_hashes(words: list[bytes], size: int = WINDOW) -> np.ndarray:
     return total * np.uint64(FACTOR)
 
 
+def dealt_windows(words: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows of a text, and for each the least hash of the runs in it."""
+    every = word_hashes(words)
+    windows, first = np.unique(run_hashes(every, size), return_index=True)
+    if not len(windows):
+        return windows, windows
+    runs = run_hashes(every, min(RUN, size))
+    least = runs[: len(every) - size + 1].copy()
+    for k in range(1, size - min(RUN, size) + 1):
+        np.minimum(least, runs[k : k + len(least)], out=least)
+    return windows, least[first] * np.uint64(FACTOR) >> np.uint64(20)
+
+
 def _pack(marks: np.ndarray) -> bytes:
-    """Six bytes of each mark."""
-    return marks.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    """The lower bytes of each mark."""
+    return marks.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :BYTES].tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(packed) // BYTES, 8), np.uint8)
+    wide[:, :BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, BYTES)
     return wide.view("<u8").ravel()
 
 
@@ -84,10 +108,10 @@ def repeated_windows(df: DataFrame, text: str, key: str, size: int) -> DataFrame
         for batch in batches:
             for i in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = batch.iloc[i : i + TEXTS_AT_ONCE]
-                hashes = [np.unique(window_hashes(split_words(t), size)) for t in rows["text"]]
+                hashes, runs = zip(*(dealt_windows(split_words(t), size) for t in rows["text"]))
                 every = np.concatenate(hashes)
                 texts = np.repeat(np.arange(len(rows)), [len(h) for h in hashes])
-                to = (every % np.uint64(buckets)).astype(np.int64)
+                to = (np.concatenate(runs) % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(to, kind="stable")
                 keys, out = rows["key"].to_numpy("int64"), []
                 for part in np.split(order, np.flatnonzero(np.diff(to[order])) + 1):
