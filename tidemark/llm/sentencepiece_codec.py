@@ -83,7 +83,9 @@ class Segmenter:
         # so chunks can be segmented one by one; other vocabularies take a text whole.
         apart = not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.ids)
         self.chunks = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if apart else "(?s).+")
-        self.memo = Memo(lambda chunk: array("i", self.segment(chunk)).tobytes())
+        self.memo = Memo(self.checked_ids)
+        self.piece_bytes = _piece_bytes(model)
+        self.lossy = False  # whether a chunk was met that its pieces don't give back
         self.pairs: dict[int, bool] = {}  # by left * number of pieces + right
 
     def stay_apart(self, left: str, right: str) -> bool:
@@ -178,6 +180,20 @@ class Segmenter:
             at = start
         return found[::-1]
 
+    def checked_ids(self, chunk: str) -> bytes:
+        """Piece ids of a chunk, packed. They are decoded once, when the chunk is segmented."""
+        ids = self.segment(chunk)
+        if b"".join(map(self.piece_bytes.__getitem__, ids)).decode("utf-8", "replace") != chunk.replace(SPACE, " "):
+            self.lossy = True
+        return array("i", ids).tobytes()
+
+    def restores(self, text: str, ids: np.ndarray) -> bool:
+        """Whether ``ids``, just encoded, give ``text`` back. Chunks that all give themselves back
+        leave nothing to check but the character that stands for a space."""
+        if not self.lossy:
+            return SPACE not in text
+        return _decode(ids, self.piece_bytes, self.model.leading_space) == text
+
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.empty(0, "i4")
@@ -211,6 +227,7 @@ def encode_pieces(df: DataFrame, model: PieceModel, text: str = "text", verify:
 
     ``verify`` adds ``restored``: whether decoding the ids gives the text back. It is done in
     the same pass, so that the ids don't travel to a second Python worker.
+    A text that holds the character ``▁`` is not: it stands for a space in the pieces.
     A null text has null ids, an empty one an empty list; both count as restored. Columns of
     these names are replaced; all others, and repeated rows, stay as they are.
     """
@@ -219,7 +236,7 @@ def encode_pieces(df: DataFrame, model: PieceModel, text: str = "text", verify:
     @F.pandas_udf(", ".join(["piece_ids array<int>", "restored boolean"][: 1 + verify]))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         # Looked up once: finding them hashes the whole model.
-        segmenter, piece_bytes = _segmenter(model), _piece_bytes(model)
+        segmenter = _segmenter(model)
         for batch in returning_memory(batches):
             # Results go back in small parts, so a worker never holds the ids of a whole batch.
             for start in range(0, len(batch), ROWS_AT_ONCE):
@@ -227,8 +244,7 @@ def encode_pieces(df: DataFrame, model: PieceModel, text: str = "text", verify:
                 ids = [None if t is None else segmenter.encode(t) for t in texts]
                 part = pd.DataFrame({"piece_ids": ids})
                 if verify:
-                    part["restored"] = [t is None or _decode(i, piece_bytes, model.leading_space) == t
-                                        for t, i in zip(texts, ids)]
+                    part["restored"] = [t is None or segmenter.restores(t, i) for t, i in zip(texts, ids)]
                 yield part
 
     return add_fields(df, encode(column(text)), names)
