@@ -11,6 +11,7 @@ the answer: paraphrases swap words, but have to keep the answer.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -64,6 +65,11 @@ class Benchmark:
     runs: np.ndarray
     run_items: np.ndarray
 
+    @functools.cached_property
+    def longest(self) -> int:
+        """Words of the longest item."""
+        return max(map(len, self.whole), default=0)
+
 
 def word_runs(terms: np.ndarray) -> np.ndarray:
     """A number for each three terms that follow one another."""
@@ -203,6 +209,8 @@ def shared_runs(places: np.ndarray, terms: np.ndarray, bench: Benchmark) -> tupl
     runs = word_runs(terms)
     low, high = np.searchsorted(bench.runs, runs), np.searchsorted(bench.runs, runs, "right")
     n = high - low
+    if not n.any():
+        return places[:0], bench.run_items[:0]
     at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
     items = bench.run_items[at]
     known, times = np.unique(bench.run_items[np.unique(at)], return_counts=True)
@@ -235,9 +243,15 @@ def leaks_in_text(places: np.ndarray, terms: np.ndarray, vectors: np.ndarray,
         near = cosines >= NEAR
         here = (run_blocks >= some[0]) & (run_blocks <= some[-1])
         near[np.searchsorted(some, run_blocks[here]), run_items[here]] = True
+        known, wide = -1, set()
         for passage, item in zip(*np.nonzero(near)):
             words, answer = bench.items[item], bench.answers[item]
             start, reach = some[passage] * step, 2 * len(bench.whole[item])
+            if passage != known:  # what the longest item could reach from here
+                most = 2 * bench.longest
+                known, wide = passage, set(terms[slice(*np.searchsorted(places, (start - most, start + PASSAGE_WORDS + most)))].tolist())
+            if sum(map(wide.__contains__, words)) < PARAPHRASE_SHARE * len(words):
+                continue
             # The item may begin before the passage or end after it.
             around = slice(*np.searchsorted(places, (start - reach, start + PASSAGE_WORDS + reach)))
             nearby = terms[around].tolist()
