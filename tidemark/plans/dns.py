@@ -67,7 +67,10 @@ def ip_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(target_ip, prefixes): every usable watched line's prefix, duplicates kept, sorted."""
+    """(target_ip, prefixes): every usable watched line's prefix, duplicates kept, sorted.
+
+    A target's list has to fit into the memory of one task; for counts use
+    :func:`histogram_by_key`, which has no such limit."""
     return agg.collect_by_key(watched_prefix_pairs(spark, data_dir))
 
 
