@@ -10,6 +10,7 @@ from tests.reference_validator import verdict
 from tidemark.operators.registry import DatedRegistry, Registry
 from tidemark.plans import dns, ingest, networks, reports, users
 from tidemark.session import fresh_dir
+from tidemark.sources import tables
 
 
 def test_weekly_networks_from_stored_summaries(spark, data_root):
@@ -92,3 +93,28 @@ def test_dated_schemas_judge_each_delivery_by_its_date(spark):
         DatedRegistry({"d2": Registry.from_dict(new)}).on("d1")
     with pytest.raises(ValueError):
         DatedRegistry({"a": Registry.from_dict(new), "b": Registry.from_dict({"e": [("event_time", "string")]})})
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_players_behind_contacts(spark, data_root, folder):
+    """Against a plain loop; loaded rows also get networks of real contacts, so that some match."""
+    data_dir = os.path.join(data_root, folder)
+    lines, watched = tables.dns_lines(spark, data_dir), tables.target_watchlist(spark, data_dir)
+    targets = {r["target_ip"] for r in watched.collect()}
+    contacts = defaultdict(set)
+    for r in lines.collect():
+        parts = r["line"].rstrip(",").split(",")
+        if len(parts) >= 4 and parts[3] in targets and "." in parts[0]:
+            contacts[r["log_date"], parts[0].rpartition(".")[0]].add(parts[3])
+    # Made-up players: some share a network, one has no id, one no address.
+    own = [(date, f"{prefix}.{i % 7}", f"u{i % 50}" * (i % 9 > 0)) for i, (date, prefix) in enumerate(sorted(contacts)[:300])]
+    own += own[:40] + [("2026-01-01", own[0][1], "u1"), (own[0][0], "", "u2"), (own[0][0], own[0][1], "u3")]
+    events = {"a": spark.createDataFrame(own, "part_dt string, client_ip string, user_id string"),
+              "b": spark.createDataFrame([("x", "u")], "part_dt string, user_id string")}
+    want = defaultdict(lambda: (set(), set()))
+    for date, ip, user in own:
+        for target in contacts.get((date, ip.rpartition(".")[0]), ()):
+            want[date, target][0].add(user)
+            want[date, target][1].add(ip.rpartition(".")[0])
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in networks.players_report(lines, watched, events).collect()}
+    assert got == {key: (len(users), len(nets)) for key, (users, nets) in want.items()}

@@ -1,6 +1,6 @@
-"""Stored summaries of each watched target's client networks, a row per date and target.
+"""Client networks of the watched targets: stored summaries, and the players behind them.
 
-A summary is a sketch of bounded size (see :mod:`tidemark.operators.sketches`) that stays exact up
+Summaries have a row per date and target. One is a sketch of bounded size (see :mod:`tidemark.operators.sketches`) that stays exact up
 to 16,384 networks. Summaries merge, so any range of dates is answered from them
 alone, and one can be taken from another to estimate the networks that are new.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import dns
 from tidemark.operators.sketches import THETA_LG_NOM_ENTRIES as SIZE
+from tidemark.plans.reports import Tables, loaded_tables
 from tidemark.session import conf_override, fresh_dir
 from tidemark.sources import tables
 
@@ -69,3 +70,32 @@ def weekly_prefix_estimates(spark: SparkSession, data_dir: str, folder: str | No
     folder = folder or fresh_dir(spark, "networks")
     store_summaries(tables.dns_lines(spark, data_dir), tables.target_watchlist(spark, data_dir), folder)
     return estimates_by_range(read_summaries(spark, folder))
+
+
+def players_report(lines: DataFrame, watchlist: DataFrame, events: Tables) -> DataFrame:
+    """(log_date, target_ip, n_users, n_prefixes): players active from a network that contacted a
+    watched target on the same date, and how many such networks there are.
+
+    Each network is joined once with the set of its targets, which is no longer than the watch
+    list, after both sides were made distinct. Users and networks are then counted together.
+    """
+    prefix = dns.net.ip_prefix(F.col("client_ip"))
+    contacts = dns.with_prefix(dns.keep_watched(dns.parse_lines(lines, keep=("log_date",)), watchlist)).groupBy(
+        "log_date", F.col("client_prefix").alias("prefix")).agg(F.collect_set("target_ip").alias("targets"))
+    players = None
+    for table in events.values():
+        if "client_ip" in table.columns:
+            part = table.select(F.col("part_dt").alias("log_date"), prefix.alias("prefix"), "user_id").where("prefix is not null")
+            players = part if players is None else players.unionByName(part)
+    matches = players.distinct().join(contacts, ["log_date", "prefix"]).select(
+        "log_date", "prefix", "user_id", F.explode("targets").alias("target_ip"))
+    ids = F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("id")) for kind in ("user_id", "prefix"))))
+    once = matches.select("log_date", "target_ip", ids).distinct()
+    return once.groupBy("log_date", "target_ip").agg(
+        F.count_if(F.col("kind") == "user_id").alias("n_users"), F.count_if(F.col("kind") == "prefix").alias("n_prefixes"))
+
+
+def watched_target_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players per date and watched target that were active from a network that contacted it."""
+    return players_report(tables.dns_lines(spark, data_dir), tables.target_watchlist(spark, data_dir),
+                          loaded_tables(spark, data_dir))

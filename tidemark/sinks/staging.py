@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.validate import ERROR_CODES
+from tidemark.session import conf_override
 
 _SAFE_DATE = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -57,6 +58,17 @@ def stage_all(classified: DataFrame, root: str, date_col: str = "log_date") -> N
     )
 
 
+def replace_folders(lines: DataFrame, root: str, folders: set[tuple[str, str]]) -> None:
+    """Replace the staged ``folders`` (date, verdict) by what ``lines`` (as in ``STAGED_SCHEMA``) hold of
+    them; those without any line are emptied, all others stay."""
+    with conf_override(lines.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        lines.hint("rebalance", "part_dt", "verdict").write.mode("overwrite").partitionBy("part_dt", "verdict").parquet(root)
+    kept = {tuple(r) for r in lines.select("part_dt", "verdict").distinct().collect()}
+    for date, verdict in folders - kept:
+        lines.select("line_id", "line").limit(0).write.mode("overwrite").parquet(
+            f"{root}/part_dt={check_date(date)}/verdict={verdict}")
+
+
 def read_staged(spark: SparkSession, root: str) -> DataFrame:
     """The whole staging area, or one ``part_dt=...`` folder of it; filters on part_dt
     and verdict prune folders."""
