@@ -38,6 +38,7 @@ NEAR = 0.4
 SAME_SHARE = 0.8
 PARAPHRASE_SHARE = 0.5
 ANSWER_WORDS = 4
+TEXTS_AT_ONCE = 200
 
 
 AROUND = b".,;:!?\"'()[]"
@@ -68,7 +69,12 @@ class Benchmark:
     @functools.cached_property
     def longest(self) -> int:
         """Words of the longest item."""
-        return max(map(len, self.whole), default=0)
+        return int(self.lengths.max(initial=0))
+
+    @functools.cached_property
+    def lengths(self) -> np.ndarray:
+        """Words of each item."""
+        return np.array([len(words) for words in self.whole], np.int64)
 
 
 def word_runs(terms: np.ndarray) -> np.ndarray:
@@ -161,8 +167,8 @@ def _spread(hits: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarr
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out, weighted = np.zeros_like(basis), weights[:, None] * basis
         for batch in returning_memory(batches):
-            for i in range(0, len(batch), 200):
-                rows = batch.iloc[i : i + 200]
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = batch.iloc[i : i + TEXTS_AT_ONCE]
                 terms = np.concatenate(rows["terms"].to_list())
                 texts = np.repeat(np.arange(len(rows)), rows["terms"].str.len())
                 passages = np.concatenate(rows["places"].to_list()) // PASSAGE_WORDS
@@ -204,64 +210,80 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def shared_runs(places: np.ndarray, terms: np.ndarray, bench: Benchmark) -> tuple[np.ndarray, np.ndarray]:
-    """(places, items): where a text has runs of an item's words, for items with enough of them."""
-    runs = word_runs(terms)
+def shared_runs(texts: np.ndarray, terms: np.ndarray, bench: Benchmark) -> tuple[np.ndarray, np.ndarray]:
+    """(places, items): where texts have runs of an item's words, for items with enough of them.
+
+    ``texts`` numbers the text of each term; a place is an index into both.
+    """
+    runs = np.where(texts[:-2] == texts[2:], word_runs(terms), -1)
     low, high = np.searchsorted(bench.runs, runs), np.searchsorted(bench.runs, runs, "right")
     n = high - low
-    if not n.any():
-        return places[:0], bench.run_items[:0]
-    at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-    items = bench.run_items[at]
-    known, times = np.unique(bench.run_items[np.unique(at)], return_counts=True)
-    enough = [i for i, k in zip(known.tolist(), times.tolist()) if k >= len(bench.whole[i]) // WORDS_PER_RUN]
-    chosen = np.isin(items, enough)
-    return np.repeat(places[: len(runs)], n)[chosen], items[chosen]
-
-
-def leaks_in_text(places: np.ndarray, terms: np.ndarray, vectors: np.ndarray,
-                  near_items: np.ndarray, bench: Benchmark) -> dict[int, tuple[float, float, bool]]:
-    """Leaked items of one text: item number -> (share of its words, cosine, answer found)."""
-    found: dict[int, tuple[float, float, bool]] = {}
-    step = PASSAGE_WORDS // 2
+    places = np.repeat(np.arange(len(runs)), n)
+    if not len(places):
+        return places, places
+    at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(len(places))
+    items, size = bench.run_items[at], len(bench.items)
+    # How many different runs of an item each text has.
+    text, run = np.divmod(np.unique(texts[places] * len(bench.runs) + at), len(bench.runs))
+    pairs, times = np.unique(text * size + bench.run_items[run], return_counts=True)
+    enough = pairs[times >= bench.lengths[pairs % size] // WORDS_PER_RUN]
+    chosen = np.isin(texts[places] * size + items, enough)
+    return places[chosen], items[chosen]
+
+
+def leaks_in_texts(places: list[np.ndarray], terms: list[np.ndarray], vectors: np.ndarray,
+                   near_items: np.ndarray, bench: Benchmark) -> dict[tuple[int, int], tuple[float, float, bool]]:
+    """Leaked items of some texts: (text, item), both numbers -> (share of its words, cosine, answer found).
+
+    The texts stand on one line of words, too far apart for a passage or an item to reach two.
+    """
+    found: dict[tuple[int, int], tuple[float, float, bool]] = {}
+    step, most = PASSAGE_WORDS // 2, 2 * bench.longest
+    ends = [int(p[-1]) + most + 2 * PASSAGE_WORDS if len(p) else 0 for p in places]
+    starts = np.cumsum([0, *ends[:-1]]) // step * step
+    texts = np.repeat(np.arange(len(places)), [len(p) for p in places])
+    line, terms = np.concatenate(places) + starts[texts], np.concatenate(terms)
+    if not len(line):
+        return found
+
     # A passage is two blocks of words, and each block is in two passages.
-    blocks, rows = np.unique(places // step, return_inverse=True)
+    new = np.diff(line // step, prepend=-1) != 0
+    blocks, first = line[new] // step, starts[texts[new]] // step
     latent = np.zeros((len(blocks) + 1, vectors.shape[1]), np.float32)
-    for part, own, counts in _counted(rows, terms):
+    for part, own, counts in _counted(np.cumsum(new) - 1, terms):
         latent[part] = counts @ vectors[own]
 
     def block(number: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(blocks, number), len(blocks) - 1)
         return latent[np.where(blocks[at] == number, at, -1)]
 
-    run_places, run_items = shared_runs(places, terms, bench)
-    run_blocks = run_places // step
-    numbers = np.unique(np.concatenate([blocks, np.maximum(blocks - 1, 0)]))
+    run_places, run_items = shared_runs(texts, terms, bench)
+    run_blocks = line[run_places] // step
+    numbers = np.unique(np.concatenate([blocks, np.maximum(blocks - 1, first)]))
     for i in range(0, len(numbers), 512):
         some = numbers[i : i + 512]
         cosines = _unit(block(some) + block(some + 1)) @ near_items.T
         near = cosines >= NEAR
-        here = (run_blocks >= some[0]) & (run_blocks <= some[-1])
+        here = slice(*np.searchsorted(run_blocks, (some[0], some[-1] + 1)))
         near[np.searchsorted(some, run_blocks[here]), run_items[here]] = True
-        known, wide = -1, set()
-        for passage, item in zip(*np.nonzero(near)):
+        known, wide, text = -1, set(), -1
+        for passage, item in np.argwhere(near).tolist():
             words, answer = bench.items[item], bench.answers[item]
-            start, reach = some[passage] * step, 2 * len(bench.whole[item])
+            start, reach = int(some[passage]) * step, 2 * len(bench.whole[item])
             if passage != known:  # what the longest item could reach from here
-                most = 2 * bench.longest
-                known, wide = passage, set(terms[slice(*np.searchsorted(places, (start - most, start + PASSAGE_WORDS + most)))].tolist())
+                known, text = passage, int(np.searchsorted(starts, start, "right")) - 1
+                wide = set(terms[slice(*np.searchsorted(line, (start - most, start + PASSAGE_WORDS + most)))].tolist())
             if sum(map(wide.__contains__, words)) < PARAPHRASE_SHARE * len(words):
                 continue
             # The item may begin before the passage or end after it.
-            around = slice(*np.searchsorted(places, (start - reach, start + PASSAGE_WORDS + reach)))
-            nearby = terms[around].tolist()
+            nearby = terms[slice(*np.searchsorted(line, (start - reach, start + PASSAGE_WORDS + reach)))].tolist()
             if sum(map(set(nearby).__contains__, words)) < PARAPHRASE_SHARE * len(words):
                 continue
             share = common_length(words, nearby) / len(words)
             answered = common_length(answer, nearby) == len(answer)
             if share >= SAME_SHARE or share >= PARAPHRASE_SHARE and answered:
-                found[int(item)] = max(found.get(int(item), (0.0, 0.0, False)),
-                                       (share, float(cosines[passage, item]), answered))
+                found[text, item] = max(found.get((text, item), (0.0, 0.0, False)),
+                                        (share, float(cosines[passage, item]), answered))
     return found
 
 
@@ -285,9 +307,10 @@ def find_leaks(df: DataFrame, bench: Benchmark, text: str = "text", key: str = "
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in returning_memory(batches):
-            rows = [(own, str(bench.ids[item]), *how)
-                    for own, places, terms in zip(batch["key"], batch["places"], batch["terms"])
-                    for item, how in leaks_in_text(places, terms, vectors, near_items, bench).items()]
-            yield pd.DataFrame(rows, columns=schema.names)
+            for i in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.iloc[i : i + TEXTS_AT_ONCE]
+                leaks = leaks_in_texts(some["places"].to_list(), some["terms"].to_list(), vectors, near_items, bench)
+                rows = [(some["key"].iloc[text], str(bench.ids[item]), *how) for (text, item), how in leaks.items()]
+                yield pd.DataFrame(rows, columns=schema.names)
 
     return hits.mapInPandas(search, schema)
