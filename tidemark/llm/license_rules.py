@@ -95,7 +95,7 @@ IDENTIFIERS = (
     ("openssl", "openssl", r"openssl ", ()),
 )
 # Those that mean nothing but a license, also alone.
-ALONE = {"mpl", "eupl", "cddl", "gfdl", "odbl", "wtfpl", "unlicense", "ms pl", "ms rl"}
+ALONE = {"eupl", "cddl", "gfdl", "odbl", "wtfpl", "unlicense", "ms pl", "ms rl"}
 
 # Each license gives a rule for every wording around its name, surest first.
 GRANT = r"(?:(?:is|are|be) )?(?:licen[sc]ed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?"
@@ -148,6 +148,7 @@ def signature_rules() -> tuple[Rule, ...]:
                 found.append((versioned, keyword, exact, score))
             if wording or keyword in ALONE or not versions and "clause" in name:
                 found.append((label, keyword, wording + name, score * 0.9))
+            found.append((label, keyword, f"{wording}{name}licen[sc]e ", score * 0.9))
     return tuple(Rule(i, *rule) for i, rule in enumerate(found))
 
 
