@@ -251,6 +251,36 @@ def test_every_license_is_found_by_its_identifier_in_each_wording():
         for text in (f"SPDX-License-Identifier: {name}", f"It is licensed under {name}", f"the {name} License"):
             assert name.lower() in labels(text), text
         assert labels(f"we met at {name} today") == {""}
+    assert labels("the MPL license") == {"mpl"}
+
+
+def test_ordinary_code_has_no_license():
+    scan = license_rules._scanner().scan
+    for line in ("import matplotlib as mpl\nfig, ax = mpl.subplots()", "def apache_log(line): return line.split()",
+                 "from artistic import style", "bsd_socket = socket.socket()", "mit_index = isc + zlib.crc32(data)"):
+        assert scan(line)[5] == "", line
+
+
+def test_license_phrases_equal_a_plain_search(documents, odd):
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    names = ["n_words", "n_base", "first_word", "last_word", "base_labels"]
+    for df in (documents, odd):
+        texts = Counter()
+        for r in df.select("text").collect():
+            words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), r.text or ""))
+            found = [(i, label) for i in range(len(words)) for phrase, label in phrases.items()
+                     if tuple(words[i : i + len(phrase)]) == phrase]
+            places = [i for i, _ in found]
+            texts[len(words), len(found), min(places, default=None), max(places, default=None),
+                  ",".join(sorted({label for _, label in found}))] += 1
+        assert Counter(map(tuple, license_rules.scan_licenses(df).select(*names).collect())) == texts
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    net = language_id.train([b"the", b"und"] * 9, ["en", "de"] * 9, steps=5)
+    texts = [None, "", "12 ² ½ ①", "Ⅷ _ ٣", "1 a", "漢"]
+    found = language_id.predict_language(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), net)
+    assert [r.lang_pred == "und" for r in found.orderBy("doc_id").collect()] == [True] * 4 + [False] * 2
 
 
 def test_removed_passages_equal_a_plain_search(documents, odd):

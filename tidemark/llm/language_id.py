@@ -11,7 +11,6 @@ wherever the word stands, and a worker computes them once for all its repetition
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +25,6 @@ from tidemark.llm.text import WORD, add_fields, column, split_words
 HIDDEN = 16
 SPAN = 30  # bytes of a word read at once; longer words are read in such parts
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -228,7 +226,7 @@ def predict_language(df: DataFrame, net: ByteNetwork | None, text: str = "text")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = WordScores(net) if net else None
         for texts in batches:
-            known = [bool(net and t and LETTER.search(t)) for t in texts]
+            known = [bool(net and t and any(map(str.isalpha, t))) for t in texts]
             out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
             rows = np.flatnonzero(known)
             for part in np.array_split(rows, len(rows) // 500 + 1):
