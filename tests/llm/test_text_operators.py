@@ -254,6 +254,23 @@ def test_every_license_is_found_by_its_identifier_in_each_wording():
     assert labels("the MPL license") == {"mpl"}
 
 
+def test_license_sentences_are_found_in_running_text():
+    scan = license_rules._scanner().scan
+    rules = [line.split(" ", 2) for line in license_rules.SENTENCES.strip().splitlines()]
+    plain = [(label, words) for label, _, words in rules if not re.search(r"[^\w ]", words)]
+    assert len({words for _, _, words in rules}) == len(rules) > 180 and len(plain) > 100
+    inside = {}  # a sentence within a longer one is reported by the longer one's label only
+    for label, words in plain:
+        inside[words] = {label} | {other for other, more in plain if words != more and words in more}
+        found = set(scan(f"/* Note: {words.capitalize()}. */")[5].split(","))
+        assert found & inside[words], (label, words, found)
+    for rule in license_rules.signature_rules():
+        assert rule.keyword.strip(), rule
+    assert scan("Copyright (c) 2019 Some Body. All rights reserved.")[5] == "reserved"
+    assert "gpl-3" in scan("the GNU General Public License as published by the Free Software Foundation, "
+                           "either version 3 of the License, or (at your option) any later version")[5].split(",")
+
+
 def test_ordinary_code_has_no_license():
     scan = license_rules._scanner().scan
     for line in ("import matplotlib as mpl\nfig, ax = mpl.subplots()", "def apache_log(line): return line.split()",

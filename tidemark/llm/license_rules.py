@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.license_sentences import SENTENCES
 from tidemark.llm.text import add_fields, column
 
 # Phrases that are always reported, wherever their words stand one after the other.
@@ -102,20 +103,12 @@ GRANT = r"(?:(?:is|are|be) )?(?:licen[sc]ed|released|distributed|available|publi
 LATER = r"(?:only |or (?:any )?later (?:version )?)?"
 WORDINGS = ((1.0, r"spdx licen[sc]e identifier "), (0.95, GRANT), (0.6, ""))
 
-# Sentences that stand for a license or a right without its name: label, keyword, pattern, score.
-SENTENCES = (
-    ("mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy ", 0.95),
-    ("isc", "with or without fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee ", 0.9),
-    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms ", 0.9),
-    ("bsl", "boost", r"permission is hereby granted free of charge to any person or organization ", 0.9),
-    ("gpl", "free software foundation", r"redistribute it and or modify it under the terms of the gnu general public licen[sc]e as published by the free software foundation ", 1.0),
-    ("apache", "apache", r"you may not use this file except in compliance with the licen[sc]e ", 0.7),
-    ("unlicense", "public domain", r"this is free and unencumbered software released into the public domain ", 1.0),
-    ("public-domain", "public domain", r"(?:released|dedicated|placed) (?:in|into|to) the public domain ", 0.8),
-    ("reserved", "rights reserved", r"(?:copyright (?:c )?(?:\d{4} )+(?:\S+ ){0,6}?)?(?:all|some|no) rights reserved ", 0.8),
-    ("proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary) ", 0.8),
-    ("proprietary", "without permission", r"(?:reproduction|distribution|copying) (?:\S+ ){0,6}?without permission (?:\S+ ){0,3}?prohibited ", 0.8),
-)
+
+def longest_literal(pattern: str) -> str:
+    """The longest run of whole words that every match of a pattern holds."""
+    while (rest := re.sub(r"\([^()]*\)(?:[?*+]|\{[^}]*\})?\??", "|", pattern)) != pattern:
+        pattern = rest
+    return max((part.strip() for part in re.sub(r"\S*[\\\[?*+|]\S*", "|", pattern).split("|")), key=len)
 
 
 @dataclass(frozen=True)
@@ -132,7 +125,10 @@ class Rule:
 @functools.cache
 def signature_rules() -> tuple[Rule, ...]:
     """All rules: the sentences, then every license by wording and version."""
-    found = [(label, word, pattern, score) for label, word, pattern, score in SENTENCES]
+    found = []
+    for line in SENTENCES.strip().splitlines():
+        label, score, pattern = line.split(" ", 2)
+        found.append((label, longest_literal(pattern), pattern + " ", float(score)))
     for label, keyword, name, versions in LICENSES:
         for score, wording in WORDINGS:
             for version in versions:
