@@ -11,6 +11,7 @@ repeated merging would produce.
 from __future__ import annotations
 
 import functools
+import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -87,23 +88,48 @@ class Segmenter:
         self.piece_bytes = _piece_bytes(model)
         self.lossy = False  # whether a chunk was met that its pieces don't give back
         self.pairs: dict[int, bool] = {}  # by left * number of pieces + right
+        self.growth = functools.cache(self.grow)  # at most one entry per piece
+        self.lengths = array("i", map(len, model.pieces))
+
+    def grow(self, piece: str) -> list[tuple[float, str, str]]:
+        """How merging builds a piece from its characters, best-scored neighbours first (the
+        leftmost of equals): before each merge its score and the outer parts, left and right.
+
+        The last entry, with a score below all others, holds what no merge joins any more.
+        """
+        parts, steps = list(piece), []
+        while True:
+            pairs = [self.scores.get(pair, -math.inf) for pair in map(add, parts, parts[1:])]
+            best = max(pairs, default=-math.inf)
+            steps.append((best, parts[0], parts[-1]))
+            if best == -math.inf:
+                return steps
+            at = pairs.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the joint text, best-scored neighbours first (the leftmost of
-        equals), until none fit, gives just these two pieces. ``left`` may be empty."""
-        scores, parts, cut = self.scores, [*left, *right], len(left)  # cut: parts of the left piece
+        """Whether merging the joint text gives just these two pieces. ``left`` may be empty.
+
+        Each side grows as it would alone, until a merge across the border is the best one.
+        """
+        after = self.growth(right)
+        if after[-1][1] != right:
+            return False
+        if not left:
+            return True
+        before = self.growth(left)
+        i = j = 0
         while True:
-            best, at = None, -1
-            for i, pair in enumerate(map(add, parts, parts[1:])):
-                score = scores.get(pair)
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return len(parts) == 1 + bool(left)
-            if at == cut - 1:
+            (own, _, tail), (other, head, _) = before[i], after[j]
+            across = self.scores.get(tail + head)
+            if across is not None and across > own and across >= other:
                 return False
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            cut -= at < cut
+            if own == other == -math.inf:
+                return True
+            if own >= other:
+                i += 1
+            else:
+                j += 1
 
     def may_follow(self, left: int, right: int) -> bool:
         """``stay_apart`` for two piece ids (left -1: start of the chunk), remembered."""
@@ -135,7 +161,7 @@ class Segmenter:
             if piece is None:
                 return None
             found.append(piece)
-            at -= len(self.model.pieces[piece])
+            at -= self.lengths[piece]
         return found[::-1]
 
     def segment(self, chunk: str) -> list[int]:
