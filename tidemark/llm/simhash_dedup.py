@@ -85,8 +85,12 @@ def _literal(bits: int) -> Column:
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """(a, b), a > b: all pairs of the distinct fingerprints in ``prints`` within ``max_bits``."""
+    # Prints are short but are copied to many anchors. Given a number, Spark doesn't merge the
+    # partitions by the size they have before that.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = (
-        prints.select("print", F.explode(anchors(F.col("print"), max_bits)).alias("anchor"))
+        prints.select("print").repartition(tasks, "print")
+        .select("print", F.explode(anchors(F.col("print"), max_bits)).alias("anchor"))
         .groupBy("anchor").agg(F.collect_list("print").alias("prints"))
         .where(F.size("prints") > 1)
     )
