@@ -141,17 +141,18 @@ def ingest_tables(lines: DataFrame, registry: Registry, root: str, checkpoint_di
     date replaces the earlier one and lines of a lower attempt are discarded.
     """
     def save(batch: DataFrame, batch_id: int) -> None:
-        classified = V.classify(batch, registry, keep_object=True).persist()
+        # Parsed objects take several times the memory of their lines, so only the lines are kept.
+        classified = V.classify(batch, registry).withColumnRenamed("log_date", "part_dt").persist()
         try:
             classified.where(~F.col("verdict").isin(registry.names)).select(
-                F.col("log_date").alias("part_dt"), "verdict", "line_id", "line",
+                "part_dt", "verdict", "line_id", "line",
             ).write.mode("overwrite").partitionBy("part_dt", "verdict").parquet(
                 f"{root}/quarantine/batch_id={batch_id}")
-            classified.groupBy("log_date").agg(F.max("attempt").alias("attempt")).write.mode(
+            classified.groupBy(F.col("part_dt").alias("log_date")).agg(F.max("attempt").alias("attempt")).write.mode(
                 "overwrite").parquet(f"{root}/attempts/batch_id={batch_id}")
             for event in registry.names:
-                rows = classified.where(F.col("verdict") == event).select(
-                    *V.typed_columns(registry, event), F.col("log_date").alias("part_dt"), "attempt")
+                rows = V.typed_from_lines(classified.where(F.col("verdict") == event), registry, event,
+                                          keep=("part_dt", "attempt"))
                 rows.write.mode("overwrite").partitionBy("part_dt", "attempt").parquet(
                     f"{root}/events/{event}/batch_id={batch_id}")
         finally:
