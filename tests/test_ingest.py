@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.reference_validator import parse, verdict
 from tidemark.plans import ingest, logs, recharge
 from tidemark.session import fresh_dir
-from tidemark.sinks.staging import check_date
+from tidemark.sinks.staging import check_date, stage_date
 from tidemark.sources import tables
 
 
@@ -192,3 +192,17 @@ def test_quarantine_and_routing_keep_lines_verbatim(spark, folder):
     want_r = Counter((first, verdict(r.line, spec), r.line) for r in current if r.log_date == first)
     got_r = Counter(tuple(r) for r in recharge.sink_route_by_key(spark, folder).collect())
     assert got_r == want_r
+
+
+def test_a_delivery_is_parsed_by_several_tasks(spark):
+    """Files of lines can be divided among tasks, also where a delivery has only one."""
+    text = F.concat(*[F.sha2(F.concat(F.col("id").cast("string"), F.lit(f"-{i}")), 256) for i in range(6)])
+    lines = spark.range(80_000).select(F.col("id").alias("line_id"), text.alias("line"), F.lit("d1").alias("log_date"),
+                                       F.lit(1).alias("attempt"))  # made-up lines, 30 MB in all
+    landing, root = fresh_dir(spark, "landing"), fresh_dir(spark, "staging")
+    ingest.land_deliveries(lines, [("d1", 1)], landing)
+    stage_date(lines.withColumn("verdict", F.lit("JSON_SYNTAX_ERR")), root, "d1")
+    for folder in (landing, root):
+        for file in glob.glob(f"{folder.removeprefix('file:')}/**/*.parquet", recursive=True):
+            found = pq.ParquetFile(file).metadata
+            assert max(found.row_group(i).total_byte_size for i in range(found.num_row_groups)) < 12e6

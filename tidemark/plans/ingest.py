@@ -273,7 +273,8 @@ def land_deliveries(all_lines: DataFrame, todo: list[tuple[str, int]], path: str
         all_lines.select("line_id", "line", "log_date", "attempt")
         .join(wanted, ["log_date", "attempt"], "left_semi")
         .hint("rebalance", "log_date", "attempt")
-        .write.partitionBy("log_date", "attempt")
+        .write.options(**staging.LINE_FILES)
+        .partitionBy("log_date", "attempt")
         .parquet(path)
     )
     return spark.read.schema(LANDED_SCHEMA).parquet(path)

@@ -25,6 +25,10 @@ _SAFE_DATE = re.compile(r"[A-Za-z0-9_-]+")
 STAGED_SCHEMA = "line_id bigint, line string, part_dt string, verdict string"
 DATE_FOLDER_SCHEMA = "line_id bigint, line string, verdict string"
 
+# Spark divides a file among tasks only between its row groups. Lines that are read back are parsed,
+# which takes far longer than reading, so their files have many row groups: one for each 2 MB.
+LINE_FILES = {"parquet.block.size": str(2 << 20)}
+
 
 def check_date(date: str) -> str:
     """Refuse a partition date that could escape its folder or its SQL literal."""
@@ -41,6 +45,7 @@ def stage_date(classified: DataFrame, root: str, date: str) -> str:
         classified.select("line_id", "line", "verdict")
         .hint("rebalance", "verdict")
         .write.mode("overwrite")
+        .options(**LINE_FILES)
         .partitionBy("verdict")
         .parquet(path)
     )
@@ -53,6 +58,7 @@ def stage_all(classified: DataFrame, root: str, date_col: str = "log_date") -> N
         classified.select("line_id", "line", F.col(date_col).alias("part_dt"), "verdict")
         .hint("rebalance", "part_dt", "verdict")
         .write.mode("errorifexists")
+        .options(**LINE_FILES)
         .partitionBy("part_dt", "verdict")
         .parquet(root)
     )
@@ -62,7 +68,8 @@ def replace_folders(lines: DataFrame, root: str, folders: set[tuple[str, str]])
     """Replace the staged ``folders`` (date, verdict) by what ``lines`` (as in ``STAGED_SCHEMA``) hold of
     them; those without any line are emptied, all others stay."""
     with conf_override(lines.sparkSession, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
-        lines.hint("rebalance", "part_dt", "verdict").write.mode("overwrite").partitionBy("part_dt", "verdict").parquet(root)
+        lines.hint("rebalance", "part_dt", "verdict").write.mode("overwrite").options(**LINE_FILES).partitionBy(
+            "part_dt", "verdict").parquet(root)
     kept = {tuple(r) for r in lines.select("part_dt", "verdict").distinct().collect()}
     for date, verdict in folders - kept:
         lines.select("line_id", "line").limit(0).write.mode("overwrite").parquet(
