@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from tidemark.llm import minhash_dedup
+from tidemark.llm.repeated_passages import window_hashes
+from tidemark.llm.text import split_words
 
 
 def shingles(text):
@@ -73,6 +75,18 @@ def test_signatures_estimate_similarity_and_pairs_meet():
     assert far / 300 / 32 == pytest.approx(0.15, abs=0.015)
 
 
+def test_shingles_are_distinct_and_in_order():
+    words = "É A b A b A b A b É a B a b ÄB \x0b c".split(" ")
+    runs = [" ".join(words[i:]) for i in range(len(words))]
+    for text in [None, "", " \t", "A", "A a A a A a A a", *runs]:
+        own = split_words(text, lower=True)
+        assert own == [w.lower() for w in split_words(text)]
+        every = window_hashes(own, min(5, len(own))) if own else []
+        assert minhash_dedup.shingle_set(text, 5).tolist() == sorted(set(map(int, every)))
+    top = np.array([0, (1 << 64) - 1, 0, 7], np.uint64)
+    assert minhash_dedup.distinct(top).tolist() == [0, 7, (1 << 64) - 1] and not len(minhash_dedup.distinct(top[:0]))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id string, text string")
     assert minhash_dedup.group_similar(empty).collect() == []

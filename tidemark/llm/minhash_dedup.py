@@ -30,7 +30,7 @@ PLACES = 4  # minima in a chunk
 BITS = 14  # of a minimum; the bit above it is free
 GUARDS = sum(1 << BITS + (BITS + 1) * p for p in range(PLACES))
 MAX_DISTANCE = 2 * CHUNKS - 1
-SHINGLES_AT_ONCE = 1_000_000
+SHINGLES_AT_ONCE = 100_000  # 800 kB: each minimum goes over them anew, so they should stay in the cache
 SALT = np.random.default_rng(7).integers(1, 1 << 63, (CHUNKS * PLACES, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -39,8 +39,14 @@ def shingle_set(text: str | None, size: int) -> np.ndarray:
 
     A text with fewer words is one shingle; without words there is none.
     """
-    words = [w.lower() for w in split_words(text)]
-    return np.unique(window_hashes(words, min(size, len(words)))) if words else np.empty(0, np.uint64)
+    words = split_words(text, lower=True)
+    return distinct(window_hashes(words, min(size, len(words)))) if words else np.empty(0, np.uint64)
+
+
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; a plain sort takes a fraction of ``np.unique``'s time."""
+    hashes = np.sort(hashes)
+    return hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:

@@ -18,9 +18,12 @@ SMALL_ROWS = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """Words of a text as UTF-8 (null: none)."""
-    return text.encode("utf-8", "surrogatepass").split() if text else []
+def split_words(text: str | None, lower: bool = False) -> list[bytes]:
+    """Words of a text as UTF-8 (null: none), with A-Z in lower case if ``lower`` is set."""
+    if not text:
+        return []
+    whole = text.encode("utf-8", "surrogatepass")
+    return (whole.lower() if lower else whole).split()
 
 
 class Memo(dict):
