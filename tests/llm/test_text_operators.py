@@ -254,6 +254,29 @@ def test_every_license_is_found_by_its_identifier_in_each_wording():
     assert labels("the MPL license") == {"mpl"}
 
 
+def test_license_rules_need_only_words_that_all_their_matches_hold():
+    for pattern, words in (("(?:the )?mit (?:open source )?licen[sc]e ", "mit"), (r"(?:gnu )?gpl ?(?:version |v ?)?3 (?!\d)", ""),
+                           ("(?:is |are )?released under (?:the )?isc ", "released under isc"),
+                           ("no ?deriv\\w* works? of (?:a|an) author ", "of author"), ("re(?:use )?it now ", "now")):
+        assert license_rules.needed_words(pattern) == {*words.encode().split()}, pattern
+    names = [line.split(": ", 1)[1] for line in LICENSE_LINES.replace("\n", "|").split("|")]
+    sentences = [line.split(" ", 2)[2] for line in license_rules.SENTENCES.strip().splitlines()]
+    texts = [*sentences, *names, "", "submit examples", "gplv3 and lgpl3", "mit dem Zug", "The MIT License", "GNU GPL version 3 or later",
+             *(f"SPDX-License-Identifier: {n}\nThis is released under the terms of the {n} license" for n in names)]
+    scanner, rules = license_rules._scanner(), license_rules.signature_rules()
+    every = [(rule, re.compile(rb"(?<![^ ])(?:" + rule.pattern.encode() + rb")")) for rule in rules]
+    found = 0
+    for text in texts:
+        words = text.encode().translate(license_rules.NORMAL).split()
+        joined = b" ".join(words) + b" "
+        spans = [(m.start(), m.end(), rule) for rule, pattern in every for m in pattern.finditer(joined)]
+        outer = {(a, b, r) for a, b, r in spans
+                 if not any(c <= a and b <= d and q.order <= r.order and (c, d, q) != (a, b, r) for c, d, q in spans)}
+        assert set(scanner.detections(words, joined)) == outer, text
+        found += len(outer)
+    assert found > 250
+
+
 def test_license_sentences_are_found_in_running_text():
     scan = license_rules._scanner().scan
     rules = [line.split(" ", 2) for line in license_rules.SENTENCES.strip().splitlines()]

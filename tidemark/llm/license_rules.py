License scans (license_scans): run a rule only on texts that hold the words it needs

Symptom: scanning documents for licenses took 97% of its CPU time in Python, although few texts name a license.
Evidence: of 2.4 s for 1,500 texts, 1.4 s went to searching each text for 243 keywords. Short ones such as mit and mpl also occur inside ordinary words (submit, example), and the rules for them then ran over the whole text.
Fix: each rule knows the whole words that all of its matches hold and is filed by the rarest of them. A text looks up its words and runs only the rules whose words it has; the keyword is still required. Labels, places and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 550 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4509 -> 717 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 115 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 245 -> 103 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,15 +1,17 @@
 """License scans: ordered signature rules over a text's words.
 
 A rule is a regular expression over the text's lower-case words, each followed by one
-space. It runs only on texts that hold its keyword. Rules come in order: where detections
-overlap, one that lies inside the span of an equal or earlier rule's is suppressed, so
-"gnu lesser general public license version 3" is not reported as the plain GPL too.
+space. It runs only on texts that hold its keyword and all words that it needs. Rules come
+in order: where detections overlap, one that lies inside the span of an equal or earlier
+rule's is suppressed, so "gnu lesser general public license version 3" is not reported as
+the plain GPL too.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -111,6 +113,18 @@ def longest_literal(pattern: str) -> str:
     return max((part.strip() for part in re.sub(r"\S*[\\\[?*+|]\S*", "|", pattern).split("|")), key=len)
 
 
+def needed_words(pattern: str) -> frozenset[bytes]:
+    """Words that every match of a pattern holds, each from its first to its last letter."""
+    # Without the groups of whole words what stands around them is still whole; others may join it.
+    whole = r"(?<![^ ])\((?:\?:)?(?:[^()|]* \|)*[^()|]* \)[?*+]?"
+    while (rest := re.sub(whole, "", pattern)) != pattern:
+        pattern = rest
+    while (rest := re.sub(r"\([^()]*\)(?:[?*+]|\{[^}]*\})?\??", "|", pattern)) != pattern:
+        pattern = rest
+    pattern = re.sub(r"\S* \?\S*", "|", pattern)  # an optional space
+    return frozenset(w.encode() for w in pattern.split() if not re.search(r"[^\w]", w))
+
+
 @dataclass(frozen=True)
 class Rule:
     """One signature. Rules with a smaller ``order`` come first."""
@@ -132,10 +146,10 @@ def signature_rules() -> tuple[Rule, ...]:
     for label, keyword, name, versions in LICENSES:
         for score, wording in WORDINGS:
             for version in versions:
-                exact = rf"{wording}(?:{name})(?:licen[sc]e )?(?:version |v ?)?{version} (?:0 )?{LATER}"
+                exact = rf"{wording}{name}(?:licen[sc]e )?(?:version |v ?)?{version} (?:0 )?{LATER}"
                 found.append((f"{label}-{version.replace(' ', '.')}", keyword, exact, score))
             # An optional space belongs to names that a version may follow at once.
-            found.append((label, keyword, f"{wording}(?:{name.removesuffix('?')})", score * 0.9))
+            found.append((label, keyword, wording + name.removesuffix("?"), score * 0.9))
     for label, keyword, name, versions in IDENTIFIERS:
         for score, wording in WORDINGS:
             for version in versions:
@@ -154,19 +168,25 @@ NORMAL = bytes(b if b in _WORD_BYTES else 32 for b in bytes(range(256)).lower())
 
 
 class Scanner:
-    """Compiled rules, gathered by keyword so that a text runs only those it may match."""
+    """Compiled rules, filed by a word that each needs so that a text runs only those it may match."""
 
     def __init__(self, rules: tuple[Rule, ...]):
-        self.by_keyword: dict[bytes, list[tuple[Rule, re.Pattern]]] = {}
-        for rule in rules:
+        needed = {rule: needed_words(rule.pattern) for rule in rules}
+        uses = Counter(word for words in needed.values() for word in words)
+        self.by_word: dict[bytes, list[tuple[frozenset[bytes], bytes, Rule, re.Pattern]]] = {}
+        for rule, words in needed.items():
             compiled = re.compile(rb"(?<![^ ])(?:" + rule.pattern.encode() + rb")")
-            self.by_keyword.setdefault(rule.keyword.encode(), []).append((rule, compiled))
+            # The word that the fewest rules need says most; a rule that needs none is always looked at.
+            rarest = min(sorted(words), key=uses.get, default=b"")
+            self.by_word.setdefault(rarest, []).append((words, rule.keyword.encode(), rule, compiled))
 
-    def detections(self, words: bytes) -> list[tuple[int, int, Rule]]:
+    def detections(self, words: list[bytes], joined: bytes) -> list[tuple[int, int, Rule]]:
         """(start, end, rule) in bytes, without those inside an equal or earlier rule's span."""
+        held = {b"", *words}
         found = [(m.start(), m.end(), rule)
-                 for keyword, rules in self.by_keyword.items() if keyword in words
-                 for rule, pattern in rules for m in pattern.finditer(words)]
+                 for word in self.by_word.keys() & held
+                 for needed, keyword, rule, pattern in self.by_word[word] if needed <= held and keyword in joined
+                 for m in pattern.finditer(joined)]
         # By start and falling end, whatever may hold a span comes before it; of the spans
         # so far that reach its end, any of an earlier rule suppresses it.
         found.sort(key=lambda d: (d[0], -d[1], d[2].order))
@@ -190,7 +210,7 @@ class Scanner:
                     places.append(at)
                     base.add(label)
                     score = max(score, 0.5)
-        for _, _, rule in self.detections(joined):
+        for _, _, rule in self.detections(words, joined):
             labels.add(rule.label)
             score = max(score, rule.score)
         first = joined.count(b" ", 0, min(places)) if places else None
